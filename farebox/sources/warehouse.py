@@ -80,11 +80,24 @@ def to_declared(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in DECLARED_COLUMNS[table]])
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """Storage folder of a warehouse table: ``<database location>/<table>``.
+
+    Tables are registered with this explicit location, so a session whose
+    catalog no longer lists a table (an in-memory catalog after a restart)
+    re-registers it over the same folder instead of failing on leftovers.
+    """
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    return f"{root}/{table}"
+
+
 def replace_table(df: DataFrame, database: str, table: str,
                   partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite a warehouse table with ``df`` (declared columns, Snappy Parquet)."""
+    spark = df.sparkSession
     data = to_declared(df, table) if table in DECLARED_COLUMNS else df
-    writer = data.write.format("parquet").option("compression", "snappy").mode("overwrite")
+    writer = (data.write.format("parquet").option("compression", "snappy").mode("overwrite")
+              .option("path", table_location(spark, database, table)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(database, table))
@@ -92,9 +105,11 @@ def replace_table(df: DataFrame, database: str, table: str,
 
 def append_table(df: DataFrame, database: str, table: str) -> None:
     """Append rows to a warehouse table, creating it when absent."""
+    spark = df.sparkSession
     data = to_declared(df, table) if table in DECLARED_COLUMNS else df
-    data.write.format("parquet").option("compression", "snappy").mode("append") \
-        .saveAsTable(qualified(database, table))
+    (data.write.format("parquet").option("compression", "snappy").mode("append")
+     .option("path", table_location(spark, database, table))
+     .saveAsTable(qualified(database, table)))
 
 
 def replace_partitions(df: DataFrame, database: str, table: str) -> None:
@@ -107,12 +122,20 @@ def replace_partitions(df: DataFrame, database: str, table: str) -> None:
     stored = spark.table(qualified(database, table)).columns
     declared = dict(DECLARED_COLUMNS.get(table, []))
     cols = [F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c) for c in stored]
-    (df.select(*cols).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(qualified(database, table), overwrite=True))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*cols).write.insertInto(qualified(database, table), overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{database}.{table}")
 
 
 def read_table_or_empty(spark: SparkSession, database: str, table: str) -> DataFrame:
