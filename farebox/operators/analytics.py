@@ -23,11 +23,12 @@ from farebox.functions.money import exact_mean, exact_sum, units, units_to_doubl
 from farebox.functions.times import iso_weekday, pickup_date
 from farebox.operators.kpis import rank_order
 
-_N = F.count(F.lit(1))
+def _n() -> Column:
+    return F.count(F.lit(1))
 
 
 def _trips() -> Column:
-    return _N.alias("total_trips")
+    return _n().alias("total_trips")
 
 
 def zone_hour_demand(clean: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def average_speed_by_hour(clean: DataFrame) -> DataFrame:
 def busiest_hour_per_day(clean: DataFrame) -> DataFrame:
     """The pickup hour with most trips of each day (earliest on ties)."""
     hourly = clean.groupBy("trip_year", "trip_month", "trip_day", "trip_hour").agg(
-        _N.alias("n"))
+        _n().alias("n"))
     day = Window.partitionBy("trip_year", "trip_month", "trip_day")
     return (hourly
             .withColumn("_r", F.row_number().over(day.orderBy(F.col("n").desc(), "trip_hour")))
@@ -218,7 +219,7 @@ def tip_share_by_hour(clean: DataFrame, card_code: int = 1) -> DataFrame:
     tip_ok = F.col("tip_amount").isNotNull() & ~F.isnan("tip_amount")
     cards = clean.where(F.col("payment_type") == card_code)
     return (cards.groupBy("trip_hour")
-            .agg(_N.alias("card_trips"),
+            .agg(_n().alias("card_trips"),
                  F.count_if(tip_ok & (F.col("tip_amount") > 0)).alias("_tipped"),
                  F.sum(F.when(tip_ok, units(F.col("tip_amount")))).alias("_tips"),
                  F.sum(F.when(tip_ok, units(F.col("fare_amount")))).alias("_fares"))
@@ -254,7 +255,7 @@ def exact_group_median(df: DataFrame, keys: list[str], value: str, out: str) ->
     running count over the sorted distinct values then locates the middle
     ranks.  NULL group keys form their own group.
     """
-    counts = df.groupBy(*keys, value).agg(_N.alias("_c"))
+    counts = df.groupBy(*keys, value).agg(_n().alias("_c"))
     part = Window.partitionBy(*keys)
     run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (counts.withColumn("_hi", F.sum("_c").over(run))
