@@ -100,25 +100,31 @@ def trip_columns(df: DataFrame) -> DataFrame:
     return df.select(*TRIP_COLUMNS)
 
 
+def duration_column() -> Column:
+    """trip_duration_min: whole-second difference / 60, two places."""
+    return minutes_from_seconds(trip_seconds()).alias("trip_duration_min")
+
+
+def calendar_columns() -> list[Column]:
+    """Year, month, day of month and hour of the pickup wall clock."""
+    p = F.col("pickup_datetime")
+    return [F.year(p).cast("int").alias("trip_year"), F.month(p).cast("int").alias("trip_month"),
+            F.dayofmonth(p).cast("int").alias("trip_day"), F.hour(p).cast("int").alias("trip_hour")]
+
+
 def with_duration(df: DataFrame) -> DataFrame:
-    """Add trip_duration_min: whole-second difference / 60, two places."""
-    return df.withColumn("trip_duration_min", minutes_from_seconds(trip_seconds()))
+    """Add trip_duration_min to the rows."""
+    return df.select("*", duration_column())
 
 
 def with_calendar_parts(df: DataFrame) -> DataFrame:
-    """Add year, month, day of month and hour of the pickup wall clock."""
-    p = F.col("pickup_datetime")
-    return df.withColumns({
-        "trip_year": F.year(p).cast("int"),
-        "trip_month": F.month(p).cast("int"),
-        "trip_day": F.dayofmonth(p).cast("int"),
-        "trip_hour": F.hour(p).cast("int"),
-    })
+    """Add the four pickup calendar parts to the rows."""
+    return df.select("*", *calendar_columns())
 
 
-def enrich(df: DataFrame) -> DataFrame:
-    """Twelve trip columns -> the seventeen fact-table columns."""
-    return with_calendar_parts(with_duration(trip_columns(df))).select(*CLEAN_COLUMNS)
+def enrich(df: DataFrame, *extra: str) -> DataFrame:
+    """Twelve trip columns -> the seventeen fact-table columns (plus ``extra``)."""
+    return df.select(*TRIP_COLUMNS, duration_column(), *calendar_columns(), *extra)
 
 
 def drop_incomplete(conformed: DataFrame) -> DataFrame:
@@ -134,12 +140,11 @@ def filter_fare(conformed: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataF
 
 
 def trip_duration(conformed: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    return with_duration(trip_columns(apply_rules(conformed, DURATION, rules)))
+    return apply_rules(conformed, DURATION, rules).select(*TRIP_COLUMNS, duration_column())
 
 
 def calendar_parts(conformed: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    valid = apply_rules(conformed, DURATION, rules).select("pickup_datetime")
-    return with_calendar_parts(valid)
+    return apply_rules(conformed, DURATION, rules).select("pickup_datetime", *calendar_columns())
 
 
 def clean_trips(conformed: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -147,15 +152,15 @@ def clean_trips(conformed: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataF
 
     NULL equals NULL and NaN equals NaN when rows are compared.
     """
-    valid = trip_columns(apply_rules(conformed, DURATION, rules))
+    valid = apply_rules(conformed, DURATION, rules).select(*TRIP_COLUMNS)
     return enrich(valid.distinct())
 
 
 def dedup_with_copies(conformed: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Distinct valid trips with ``copies``, the number of rows that collapsed."""
-    valid = trip_columns(apply_rules(conformed, DURATION, rules))
-    grouped = valid.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return with_calendar_parts(with_duration(grouped)).select(*CLEAN_COLUMNS, "copies")
+    grouped = (apply_rules(conformed, DURATION, rules)
+               .groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    return enrich(grouped, "copies")
 
 
 def repeated_trips(conformed: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
