@@ -8,6 +8,7 @@ from farebox.operators import approx as AP
 from farebox.operators import kpis as K
 from farebox.plans.cleaning_jobs import load_clean_trips
 from farebox.sources.codes import read_payment_types
+from farebox.plans.trip_sql import with_clean
 
 
 def approx_distinct_zones_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,11 @@ def heavy_hitter_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.heavy_hitter_zones(load_clean_trips(spark, data_dir))
 
 
+HEAVY_HITTER_ZONES_SQL = with_clean("""
+SELECT pickup_location_id, count(*) AS est_trips FROM clean GROUP BY pickup_location_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean)""")
+
+
 def sampled_trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of clean trips."""
     return AP.sample_trips(load_clean_trips(spark, data_dir), fraction=0.01, seed=42)

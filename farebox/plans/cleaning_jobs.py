@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farebox.functions.times import parse_wall_clock
 from farebox.operators import cleaning as C
-from farebox.plans.trip_sql import CLEAN_COLS, TRIP_COLS, with_clean
+from farebox.plans.trip_sql import (CANONICAL_VALUES_SQL, CLEAN_COLS, TRIP_COLS, parse_time_text,
+                                    with_clean)
 from farebox.sources import raw as R
 
 
@@ -38,11 +39,34 @@ def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
               "required boolean, present boolean")
 
 
+VALIDATE_RAW_SCHEMA_SQL = f"""
+SELECT t.table_name, canon.canonical_name,
+       coalesce(raw.column_name, alt.column_name) AS source_name,
+       canon.required, coalesce(raw.column_name, alt.column_name) IS NOT NULL AS present
+FROM (VALUES ('trip_records'), ('trip_records_text')) AS t(table_name)
+CROSS JOIN {CANONICAL_VALUES_SQL}
+LEFT JOIN information_schema.columns raw
+  ON raw.table_name = t.table_name AND lower(raw.column_name) = lower(canon.raw_name)
+LEFT JOIN information_schema.columns alt
+  ON alt.table_name = t.table_name AND lower(alt.column_name) = lower(canon.canonical_name)"""
+
+
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored columns, types and row count of each raw export."""
     return R.input_profile(R.read_raw_exports(spark, data_dir))
 
 
+INPUT_PROFILE_SQL = """
+SELECT c.table_name, c.column_name, CAST(c.ordinal_position AS INTEGER) AS column_position,
+       CASE c.data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(c.data_type) END
+         AS data_type,
+       n.total_rows
+FROM information_schema.columns c
+JOIN (SELECT 'trip_records' AS table_name, count(*) AS total_rows FROM trip_records
+      UNION ALL SELECT 'trip_records_text', count(*) FROM trip_records_text) n USING (table_name)"""
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL, NaN and blank-text counts per stored column of each raw export."""
     return R.null_profile(R.read_raw_exports(spark, data_dir))
@@ -68,6 +92,12 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
                      parse_wall_clock(d.cast("string")).alias("dropoff_datetime"))
 
 
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT tpep_pickup_datetime AS pickup_text, {parse_time_text('tpep_pickup_datetime')} AS pickup_datetime,
+       tpep_dropoff_datetime AS dropoff_text, {parse_time_text('tpep_dropoff_datetime')} AS dropoff_datetime
+FROM trip_records_text"""
+
+
 def filter_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete rows whose distance lies within the allowed range."""
     return C.filter_distance(_conformed(spark, data_dir))

@@ -10,7 +10,7 @@ checked against plain SQL.
 _TIME_RE = r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
 
 
-def _parse(col: str) -> str:
+def parse_time_text(col: str) -> str:
     trimmed = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     return (f"CASE WHEN regexp_full_match({trimmed}, '{_TIME_RE}') "
             f"THEN TRY_CAST(replace({trimmed}, 'T', ' ') AS TIMESTAMP) END")
@@ -51,8 +51,8 @@ conformed AS (
 {_conformed_select('trip_records', 'CAST(tpep_pickup_datetime AS TIMESTAMP)',
                    'CAST(tpep_dropoff_datetime AS TIMESTAMP)')}
   UNION ALL
-{_conformed_select('trip_records_text', _parse('tpep_pickup_datetime'),
-                   _parse('tpep_dropoff_datetime'))}
+{_conformed_select('trip_records_text', parse_time_text('tpep_pickup_datetime'),
+                   parse_time_text('tpep_dropoff_datetime'))}
 ),
 staged AS (
   SELECT *, {_SECS} AS secs,
@@ -139,3 +139,14 @@ def with_kpis(select: str) -> str:
     """A statement over the clean rows and the four KPI tables as CTEs."""
     return (f"WITH {CLEAN_CTES},\n{REVENUE_SUMMARY_CTE},\n{TRIPS_PER_HOUR_CTE},\n"
             f"{TOP_PICKUP_ZONES_CTE},\n{PAYMENT_SUMMARY_CTE}\n{select}")
+
+
+# The canonical columns with their raw names and whether cleaning needs them.
+CANONICAL_VALUES_SQL = """(VALUES
+  (1, 'vendor_id', 'VendorID', false), (2, 'pickup_datetime', 'tpep_pickup_datetime', true),
+  (3, 'dropoff_datetime', 'tpep_dropoff_datetime', true), (4, 'passenger_count', 'passenger_count', false),
+  (5, 'trip_distance', 'trip_distance', true), (6, 'rate_code_id', 'RatecodeID', false),
+  (7, 'pickup_location_id', 'PULocationID', true), (8, 'dropoff_location_id', 'DOLocationID', false),
+  (9, 'payment_type', 'payment_type', true), (10, 'fare_amount', 'fare_amount', true),
+  (11, 'tip_amount', 'tip_amount', true), (12, 'total_amount', 'total_amount', true))
+  AS canon(pos, canonical_name, raw_name, required)"""
