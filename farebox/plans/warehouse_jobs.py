@@ -168,3 +168,21 @@ def dashboard_reports(spark: SparkSession, data_dir: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def refresh_from_files(spark: SparkSession, exports: dict[str, list[str]], payment_types: DataFrame,
+                       database: str = "trip_warehouse") -> DataFrame:
+    """Full refresh from raw files given as paths or globs per export."""
+    from farebox.sources.raw import read_export_files
+    return RF.refresh_warehouse(spark, read_export_files(spark, exports), payment_types, database)
+
+
+def catalog_tables(spark: SparkSession, data_dir: str, database: str = "trip_catalog") -> DataFrame:
+    """Declare the five warehouse tables, refresh them, and list the catalog."""
+    W.declare_tables(spark, database)
+    warehouse_refresh(spark, data_dir, database)
+    return W.list_tables(spark, database).select(F.col("tableName").alias("table_name"))
+
+
+CATALOG_TABLES_SQL = """SELECT * FROM (VALUES ('taxi_trips_clean'), ('trips_per_hour'), ('revenue_summary'),
+  ('top_pickup_zones'), ('payment_summary')) AS t(table_name)"""

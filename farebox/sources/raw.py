@@ -233,3 +233,14 @@ def null_profile(exports: list[tuple[str, DataFrame]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_export_files(spark: SparkSession, exports: dict[str, list[str]]) -> list[tuple[str, DataFrame]]:
+    """Exports given as file paths or globs, e.g. ``{"yellow": ["/in/*.parquet"]}``.
+
+    All paths of one export are read as one relation (an implicit UNION ALL
+    of the files, which must share a schema); exports whose files store a
+    column with different types are listed as separate exports and
+    conformed one by one.
+    """
+    return [(name, spark.read.parquet(*paths)) for name, paths in exports.items()]
