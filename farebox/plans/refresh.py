@@ -53,8 +53,14 @@ def new_trips_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
     NULL equals NULL (null-safe equality), and the planner turns the
     null-safe keys into an ordinary equi-join, so this is a hash-partitioned
-    anti-join rather than a nested loop.
+    anti-join rather than a nested loop.  Only stored rows of the pickup
+    months that occur among the candidates can match, so the stored side is
+    first cut down to those months with a semi-join against the (tiny,
+    broadcast) list of candidate months; the rest of the table is never
+    shuffled.
     """
+    months = candidates.select("trip_year", "trip_month").distinct()
+    stored = stored.join(months, ["trip_year", "trip_month"], "left_semi")
     cond = None
     for c in CLEAN_COLUMNS:
         e = candidates[c].eqNullSafe(stored[c])

@@ -92,8 +92,15 @@ class CleaningSink:
         return spark.read.parquet(p)
 
 
-def _write_batch(df: DataFrame, sink: CleaningSink, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{sink.path(name)}/{BATCH}={batch_id}")
+def _write_batch(df: DataFrame, sink: CleaningSink, name: str, batch_id: int,
+                 partition_by: tuple[str, ...] = ()) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{sink.path(name)}/{BATCH}={batch_id}")
+
+
+MONTH = ("trip_year", "trip_month")
 
 
 def kpi_partials(new_facts: DataFrame) -> dict[str, DataFrame]:
@@ -125,12 +132,22 @@ def process_batch(batch: DataFrame, batch_id: int, sink: CleaningSink,
         _write_batch(rejected, sink, "quarantine", batch_id)
 
         valid = staged.where(F.col("stage").isNull()).select(*TRIP_COLUMNS)
-        candidates = C.enrich(valid.distinct())
+        candidates = C.enrich(valid.distinct()).persist()
         stored = sink.read(spark, "facts")
         if stored is not None:
-            earlier = stored.where(F.col(BATCH) != batch_id).select(*C.CLEAN_COLUMNS)
-            candidates = new_trips_only(candidates, earlier)
-        _write_batch(candidates, sink, "facts", batch_id)
+            # Facts are stored per batch and pickup month; only the months of
+            # this batch can hold repeats, so only those folders are read.
+            months = [(r[0], r[1]) for r in candidates.select(*MONTH).distinct().collect()]
+            in_months = F.lit(False)
+            for y, m in months:
+                in_months = in_months | ((F.col("trip_year") == y) & (F.col("trip_month") == m))
+            earlier = (stored.where(in_months & (F.col(BATCH) != batch_id))
+                       .select(*C.CLEAN_COLUMNS))
+            new = new_trips_only(candidates, earlier)
+        else:
+            new = candidates
+        _write_batch(new, sink, "facts", batch_id, partition_by=MONTH)
+        candidates.unpersist()
 
         new_facts = sink.read(spark, "facts").where(F.col(BATCH) == batch_id).drop(BATCH)
         for name, df in kpi_partials(new_facts).items():
