@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.money import exact_mean, exact_sum, units, units_to_double
 from farebox.functions.times import iso_weekday, pickup_date
+from farebox.operators.joins import join_checked_small
 from farebox.operators.kpis import rank_order
 
 def _n() -> Column:
@@ -269,13 +271,14 @@ def exact_group_median(df: DataFrame, keys: list[str], value: str, out: str) ->
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on keys with NULL equal to NULL; ``right`` is one row per key."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         e = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = e if cond is None else cond & e
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    return join_checked_small(left, r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
 def fare_outlier_flags(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -288,6 +291,8 @@ def fare_outlier_flags(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     rated = clean.select("pickup_datetime", "dropoff_datetime", "pickup_location_id",
                          "trip_distance", "fare_amount",
                          (F.col("fare_amount") / F.col("trip_distance")).alias("rate"))
+    # Read three times (median, deviation median, flags): keep it once.
+    rated = rated.persist(StorageLevel.MEMORY_AND_DISK)
     med = exact_group_median(rated, key, "rate", "zone_median")
     dev = _null_safe_join(rated, med, key).withColumn(
         "_dev", F.abs(F.col("rate") - F.col("zone_median")))

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.money import units, units_to_double
+from farebox.operators import cleaning as C
 from farebox.operators.cleaning import CLEAN_COLUMNS
+from farebox.sources.raw import TRIP_COLUMNS
 
 DAY = ("trip_year", "trip_month", "trip_day")
 MONTH = ("trip_year", "trip_month")
@@ -25,8 +27,12 @@ MONTH = ("trip_year", "trip_month")
 _TWO_53 = float(2 ** 53)
 
 
-def uniform_draw(seed: int, cols: tuple[str, ...] = CLEAN_COLUMNS) -> Column:
-    """A deterministic pseudo-random number in [0, 1) per row."""
+def uniform_draw(seed: int, cols: tuple[str, ...] = TRIP_COLUMNS) -> Column:
+    """A deterministic pseudo-random number in [0, 1) per trip.
+
+    It depends only on the trip's twelve conformed values (the other five
+    are derived from them), so every copy of a trip draws the same number.
+    """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     return F.pmod(h, F.lit(2 ** 53)).cast("double") / F.lit(_TWO_53)
 
@@ -91,6 +97,22 @@ def sample_trips(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> Da
     return clean.where(uniform_draw(seed) < F.lit(fraction)).select(*CLEAN_COLUMNS)
 
 
+def sample_clean_trips(conformed: DataFrame, fraction: float = 0.01, seed: int = 42,
+                       always: Column | None = None,
+                       rules: C.TripRules = C.DEFAULT_RULES) -> DataFrame:
+    """Clean trips sampled before de-duplication, so only the sample shuffles.
+
+    All copies of a trip draw the same number, so sampling valid rows and
+    then collapsing copies keeps exactly the trips that sampling the clean
+    table would keep.  Rows matching ``always`` are kept regardless.
+    """
+    valid = C.apply_rules(conformed, C.DURATION, rules).select(*TRIP_COLUMNS)
+    keep = uniform_draw(seed) < F.lit(fraction)
+    if always is not None:
+        keep = keep | always
+    return C.enrich(valid.where(keep).distinct())
+
+
 def approx_daily_revenue_from_sample(clean: DataFrame, fraction: float = 0.5, seed: int = 7,
                                      take_all_above: float = 100.0) -> DataFrame:
     """Daily revenue and trips estimated from a sample of trips.
@@ -105,6 +127,11 @@ def approx_daily_revenue_from_sample(clean: DataFrame, fraction: float = 0.5, se
     big = F.abs(F.col("total_amount")) > F.lit(take_all_above)
     prob = F.when(big, F.lit(1.0)).otherwise(F.lit(fraction))
     kept = clean.where(big | (uniform_draw(seed) < F.lit(fraction)))
+    return weighted_daily_estimate(kept, prob)
+
+
+def weighted_daily_estimate(kept: DataFrame, prob: Column) -> DataFrame:
+    """Horvitz-Thompson daily revenue and trip estimates of a sample."""
     weight = F.lit(1.0) / prob
     return (kept.groupBy(*DAY)
             .agg(F.sum(units_to_double(units(F.col("total_amount"))) * weight).alias("est_revenue"),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import approx as AP
 from farebox.operators import kpis as K
-from farebox.plans.cleaning_jobs import load_clean_trips
+from pyspark.sql import functions as F
+
+from farebox.plans.cleaning_jobs import _conformed, load_clean_trips
 from farebox.sources.codes import read_payment_types
 from farebox.plans.trip_sql import with_clean
 
@@ -43,10 +45,17 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean)""")
 
 
 def sampled_trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reproducible one-percent sample of clean trips."""
-    return AP.sample_trips(load_clean_trips(spark, data_dir), fraction=0.01, seed=42)
+    """A reproducible one-percent sample of clean trips (sampled before de-duplication)."""
+    return AP.sample_clean_trips(_conformed(spark, data_dir), fraction=0.01, seed=42)
+
 
+def approx_daily_revenue_from_sample(spark: SparkSession, data_dir: str, fraction: float = 0.5,
+                                     take_all_above: float = 100.0) -> DataFrame:
+    """Daily revenue and trips estimated from a weighted sample of trips.
 
-def approx_daily_revenue_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue and trips estimated from a weighted sample."""
-    return AP.approx_daily_revenue_from_sample(load_clean_trips(spark, data_dir))
+    The sample is drawn before de-duplication, so the de-duplication shuffle
+    only moves the sampled rows.
+    """
+    big = F.abs(F.col("total_amount")) > F.lit(take_all_above)
+    sample = AP.sample_clean_trips(_conformed(spark, data_dir), fraction, seed=7, always=big)
+    return AP.weighted_daily_estimate(sample, F.when(big, F.lit(1.0)).otherwise(F.lit(fraction)))

@@ -96,3 +96,13 @@ def test_sampled_daily_revenue_is_close_on_large_days(spark, clean):
     exact = pooled.agg(F.sum("total_amount"), F.count(F.lit(1))).collect()[0]
     assert abs(est.est_revenue - exact[0]) <= 0.1 * abs(exact[0])
     assert abs(est.est_trips - exact[1]) <= 0.1 * exact[1]
+
+
+def test_sampling_before_dedup_equals_sampling_the_clean_table(spark, small_dir, odd_dir):
+    from farebox.sources.raw import conformed_trips
+    for folder in (small_dir, odd_dir):
+        conformed = conformed_trips(spark, folder, keep_presence=True)
+        clean = cleaning_jobs.clean_trips(spark, folder)
+        early = AP.sample_clean_trips(conformed, 0.2, seed=9)
+        late = AP.sample_trips(clean, 0.2, seed=9)
+        assert sorted(map(str, early.collect())) == sorted(map(str, late.collect()))
