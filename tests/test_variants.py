@@ -18,6 +18,7 @@ def _clean(spark, rows=EDGE_ROWS, make=edge_text_export):
 
 
 def test_junk_pickup_is_removed_at_duration_without_error(spark):
+    # A made-up trip whose pickup text is junk.
     junk = [(99, "junk", "2025-01-03 10:10:00", 1.0, 10, 1, 10.0, 0.0, 10.0, "N", "duration")]
     conformed = conform_all([("t", edge_text_export(spark, junk))], keep_presence=True)
     funnel = {r.stage: r.rows_removed for r in C.cleaning_funnel(conformed).collect()}
@@ -28,6 +29,7 @@ def test_junk_pickup_is_removed_at_duration_without_error(spark):
                                   "01/21/2025 12:29:48 PM", "2025-02-30 10:00:00",
                                   "2025-01-01 10:00:00.1234567", "a sentence " * 12])
 def test_unparsable_text_reads_as_null(spark, text):
+    # The strings are made up for the test, in the shapes broken exports use.
     from farebox.functions.times import parse_wall_clock
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(parse_wall_clock(F.col("s")).alias("t")).collect()[0].t is None
@@ -79,6 +81,7 @@ def test_same_export_twice_gives_same_clean_rows(spark):
 
 
 def test_nan_tip_is_skipped_in_the_mean(spark):
+    # Two made-up trips, one with a NaN tip.
     rows = [(1, "2025-01-01 00:00:00", "2025-01-01 00:10:00", 2.0, 10, 1, 10.0, 2.0, 12.0, "N", "kept"),
             (2, "2025-01-01 01:00:00", "2025-01-01 01:10:00", 2.0, 10, 1, 10.0, float("nan"), 12.0,
              "N", "kept")]
@@ -88,6 +91,7 @@ def test_nan_tip_is_skipped_in_the_mean(spark):
 
 
 def test_cleaning_is_independent_of_the_session_time_zone(spark):
+    # Made-up trips across the 2025-03-09 spring-forward hour in New York.
     rows = [(1, "2025-03-09 01:50:00", "2025-03-09 03:10:00", 2.0, 10, 1, 10.0, 1.0, 12.0, "N", "kept"),
             (2, "2025-03-09 02:30:00", "2025-03-09 03:10:00", 2.0, 11, 1, 10.0, 1.0, 12.0, "N", "kept")]
     before = spark.conf.get("spark.sql.session.timeZone")
