@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from farebox.functions.money import exact_mean, exact_sum, units, units_to_doubl
 from farebox.functions.times import iso_weekday, pickup_date
 from farebox.operators.joins import join_checked_small
 from farebox.operators.kpis import rank_order
+from farebox.sources.warehouse import ensure_checkpoint_dir
 
 def _n() -> Column:
     return F.count(F.lit(1))
@@ -291,8 +291,10 @@ def fare_outlier_flags(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     rated = clean.select("pickup_datetime", "dropoff_datetime", "pickup_location_id",
                          "trip_distance", "fare_amount",
                          (F.col("fare_amount") / F.col("trip_distance")).alias("rate"))
-    # Read three times (median, deviation median, flags): keep it once.
-    rated = rated.persist(StorageLevel.MEMORY_AND_DISK)
+    # Read three times (median, deviation median, flags): materialise it once
+    # in the checkpoint folder rather than re-running the cleaning.
+    ensure_checkpoint_dir(clean.sparkSession)
+    rated = rated.checkpoint()
     med = exact_group_median(rated, key, "rate", "zone_median")
     dev = _null_safe_join(rated, med, key).withColumn(
         "_dev", F.abs(F.col("rate") - F.col("zone_median")))

@@ -13,15 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.sources.warehouse import shared_scratch
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's checkpoint folder; set one only when none is set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(root or shared_scratch(spark, "checkpoints"))
+from farebox.sources.warehouse import ensure_checkpoint_dir
 
 
 def zone_edges(clean: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.sources.warehouse import ensure_checkpoint_dir
+
 # Largest small side, in rows, that is shipped to every task.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -14,12 +15,14 @@ def join_checked_small(large: DataFrame, small: DataFrame, on: Column | list[str
                        how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``large`` with ``small``, broadcasting ``small`` only if it is small.
 
-    ``small`` is persisted and counted first (one pass over an already
-    aggregated table).  Within the bound it is broadcast, so a hot key of
-    ``large`` is never gathered into one task; beyond it the join is left to
-    a shuffle join, where adaptive execution splits skewed partitions.
+    ``small`` is checkpointed (written once to the session's checkpoint
+    folder) and counted from there.  Within the bound it is broadcast, so a
+    hot key of ``large`` is never gathered into one task; beyond it the join
+    is left to a shuffle join, where adaptive execution splits skewed
+    partitions.
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(large.sparkSession)
+    kept = small.checkpoint()
     if kept.count() <= max_rows:
         kept = F.broadcast(kept)
     return large.join(kept, on, how)
