@@ -66,8 +66,9 @@ def declare_tables(spark: SparkSession, database: str) -> None:
     ensure_database(spark, database)
     for table, cols in DECLARED_COLUMNS.items():
         body = ", ".join(f"`{n}` {t.upper()}" for n, t in cols)
+        where = table_location(spark, database, table).replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({body}) "
-                  "USING parquet OPTIONS ('compression' 'snappy')")
+                  f"USING parquet OPTIONS ('compression' 'snappy') LOCATION '{where}'")
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
