@@ -15,7 +15,7 @@ from farebox.operators import kpis as K
 from farebox.operators import reports as RP
 from farebox.plans import refresh as RF
 from farebox.plans.cleaning_jobs import load_clean_trips
-from farebox.plans.trip_sql import CLEAN_COLS, TRIP_COLS, exact_sum as sql_exact_sum, with_clean, with_kpis
+from farebox.plans.trip_sql import exact_sum as sql_exact_sum, with_clean, with_kpis
 from farebox.sources import warehouse as W
 from farebox.sources.codes import read_payment_types
 from farebox.sources.raw import conformed_trips, read_raw_exports, read_table

@@ -35,7 +35,7 @@ from farebox.operators import cleaning as C
 from farebox.operators.kpis import rank_order
 from farebox.plans.refresh import new_trips_only
 from farebox.sources.codes import attach_label
-from farebox.sources.raw import RAW_TABLES, SOURCE_TABLE, TRIP_COLUMNS, conform, table_path
+from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, conform, table_path
 
 BATCH = "batch_id"
 OUTPUTS = ("facts", "quarantine", "funnel", "kpi_trips_per_hour", "kpi_revenue_summary",
