@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 DEFAULT_SCALE = 2
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def units_sql(name: str, scale: int = DEFAULT_SCALE) -> str:
+    """SQL text of :func:`units` for a column name (built as one expression)."""
+    c = _quoted(name)
+    return (f"CASE WHEN isnan({c}) OR abs({c}) = double('inf') THEN NULL "
+            f"ELSE try_cast(round({c} * {float(10 ** scale)!r}D) AS BIGINT) END")
+
+
 def units(c: Column, scale: int = DEFAULT_SCALE) -> Column:
     """Amount as whole ``10**-scale`` units; NULL for NULL, NaN or infinity."""
     factor = float(10 ** scale)
@@ -38,24 +49,34 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     return F.round(q, 0).cast("bigint")
 
 
-def exact_sum(c: Column, scale: int = DEFAULT_SCALE) -> Column:
+def exact_sum(c: Column | str, scale: int = DEFAULT_SCALE) -> Column:
     """Aggregate: exact sum of an amount column, as a double."""
+    if isinstance(c, str):
+        return F.expr(f"CAST(sum({units_sql(c, scale)}) AS DOUBLE) / {float(10 ** scale)!r}D")
     return units_to_double(F.sum(units(c, scale)), scale)
 
 
-def exact_mean(c: Column, scale: int = DEFAULT_SCALE) -> Column:
+def exact_mean(c: Column | str, scale: int = DEFAULT_SCALE) -> Column:
     """Aggregate: exact mean rounded half away from zero to ``scale`` places.
 
     NULL, NaN and infinite values are left out of both the sum and the count.
     """
+    if isinstance(c, str):
+        u = units_sql(c, scale)
+        ratio = (f"round(CAST(sum({u}) AS DECIMAL(20,0)) / "
+                 f"CAST(nullif(count({u}), 0) AS DECIMAL(20,0)), 0)")
+        return F.expr(f"CAST(CAST({ratio} AS BIGINT) AS DOUBLE) / {float(10 ** scale)!r}D")
     u = units(c, scale)
     return units_to_double(rounded_ratio(F.sum(u), F.count(u)), scale)
 
 
-def mean_of_exact_sum(c: Column, scale: int = DEFAULT_SCALE) -> Column:
+def mean_of_exact_sum(c: Column | str, scale: int = DEFAULT_SCALE) -> Column:
     """Aggregate: exact sum divided by the count of values, not rounded.
 
     Used for unweighted means of already rounded daily values.
     """
+    if isinstance(c, str):
+        u = units_sql(c, scale)
+        return F.expr(f"(CAST(sum({u}) AS DOUBLE) / {float(10 ** scale)!r}D) / count({u})")
     u = units(c, scale)
     return units_to_double(F.sum(u), scale) / F.count(u)

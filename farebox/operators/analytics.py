@@ -36,14 +36,14 @@ def _trips() -> Column:
 def zone_hour_demand(clean: DataFrame) -> DataFrame:
     """Trips and exact revenue per pickup zone and hour of day."""
     return (clean.groupBy("pickup_location_id", "trip_hour")
-            .agg(_trips(), exact_sum(F.col("total_amount")).alias("total_revenue")))
+            .agg(_trips(), exact_sum("total_amount").alias("total_revenue")))
 
 
 def origin_destination_matrix(clean: DataFrame) -> DataFrame:
     """Trips, revenue and mean duration per (pickup, dropoff) zone pair."""
     return (clean.groupBy("pickup_location_id", "dropoff_location_id")
-            .agg(_trips(), exact_sum(F.col("total_amount")).alias("total_revenue"),
-                 exact_mean(F.col("trip_duration_min")).alias("avg_duration_min")))
+            .agg(_trips(), exact_sum("total_amount").alias("total_revenue"),
+                 exact_mean("trip_duration_min").alias("avg_duration_min")))
 
 
 def top_routes(clean: DataFrame, k: int = 20) -> DataFrame:
@@ -112,14 +112,14 @@ def weekday_hour_profile(clean: DataFrame) -> DataFrame:
 def trip_distance_histogram(clean: DataFrame) -> DataFrame:
     """Trips, exact revenue and mean fare per whole-mile distance band."""
     return (clean.groupBy(F.floor("trip_distance").cast("int").alias("band_start"))
-            .agg(_trips(), exact_sum(F.col("total_amount")).alias("total_revenue"),
-                 exact_mean(F.col("fare_amount")).alias("avg_fare")))
+            .agg(_trips(), exact_sum("total_amount").alias("total_revenue"),
+                 exact_mean("fare_amount").alias("avg_fare")))
 
 
 def vendor_daily_volume(clean: DataFrame) -> DataFrame:
     """Trips and exact revenue per vendor per pickup day."""
     return (clean.groupBy("vendor_id", "trip_year", "trip_month", "trip_day")
-            .agg(_trips(), exact_sum(F.col("total_amount")).alias("total_revenue")))
+            .agg(_trips(), exact_sum("total_amount").alias("total_revenue")))
 
 
 def _with_share(counts: DataFrame, *within: str) -> DataFrame:
@@ -164,9 +164,9 @@ def busiest_hour_per_day(clean: DataFrame) -> DataFrame:
 def revenue_by_zone(clean: DataFrame) -> DataFrame:
     """Trips, exact revenue, mean fare and mean tip for every pickup zone."""
     return (clean.groupBy("pickup_location_id")
-            .agg(_trips(), exact_sum(F.col("total_amount")).alias("total_revenue"),
-                 exact_mean(F.col("fare_amount")).alias("avg_fare"),
-                 exact_mean(F.col("tip_amount")).alias("avg_tip_amount")))
+            .agg(_trips(), exact_sum("total_amount").alias("total_revenue"),
+                 exact_mean("fare_amount").alias("avg_fare"),
+                 exact_mean("tip_amount").alias("avg_tip_amount")))
 
 
 def revenue_rollup(clean: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def revenue_rollup(clean: DataFrame) -> DataFrame:
     cube = clean.groupingSets(
         [["trip_year", "trip_month", "trip_day"], ["trip_year", "trip_month"], []],
         "trip_year", "trip_month", "trip_day",
-    ).agg(_trips(), exact_sum(F.col("total_amount")).alias("total_revenue"),
+    ).agg(_trips(), exact_sum("total_amount").alias("total_revenue"),
           F.grouping_id().alias("_g"))
     level = (F.when(F.col("_g") == 0, "day").when(F.col("_g") == 1, "month")
              .otherwise("all"))
@@ -185,7 +185,7 @@ def revenue_rollup(clean: DataFrame) -> DataFrame:
 def month_over_month_change(clean: DataFrame) -> DataFrame:
     """Monthly trips and revenue beside the previous calendar month's."""
     monthly = (clean.groupBy("trip_year", "trip_month")
-               .agg(_trips(), exact_sum(F.col("total_amount")).alias("total_revenue"))
+               .agg(_trips(), exact_sum("total_amount").alias("total_revenue"))
                .withColumn("_m", F.col("trip_year") * 12 + F.col("trip_month") - 1))
     prev = monthly.select((F.col("_m") + 1).alias("_m"), F.col("total_trips").alias("prev_trips"),
                           F.col("total_revenue").alias("prev_revenue"))
@@ -246,7 +246,7 @@ def out_of_period_trips(clean: DataFrame, start: dt.datetime = dt.datetime(2025,
     hi = F.lit(end_exclusive.isoformat(sep=" ")).cast("timestamp_ntz")
     return (clean.where((p < lo) | (p >= hi))
             .groupBy("trip_year", "trip_month")
-            .agg(_trips(), exact_sum(F.col("total_amount")).alias("total_revenue")))
+            .agg(_trips(), exact_sum("total_amount").alias("total_revenue")))
 
 
 def exact_group_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:

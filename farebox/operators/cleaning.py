@@ -45,55 +45,68 @@ class TripRules:
 DEFAULT_RULES = TripRules()
 
 
-def _present(name: str) -> Column:
-    c = F.col(name)
-    return c.isNotNull() & ~F.isnan(c)
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_SECONDS_SQL = (f"(CAST((dropoff_datetime - {_EPOCH}) AS BIGINT) "
+                f"- CAST((pickup_datetime - {_EPOCH}) AS BIGINT))")
 
 
-def _time_seen(df: DataFrame, flag: str, name: str) -> Column:
-    return F.col(flag) if flag in df.columns else F.col(name).isNotNull()
+def _present(name: str) -> str:
+    return f"({name} IS NOT NULL AND NOT isnan({name}))"
+
+
+def _num(x: float) -> str:
+    return f"{float(x)!r}D"
 
 
 def trip_seconds() -> Column:
+    """Whole-second duration of a trip (each time's fraction dropped first)."""
     return elapsed_seconds(F.col("pickup_datetime"), F.col("dropoff_datetime"))
 
 
-def rule_predicates(df: DataFrame, rules: TripRules = DEFAULT_RULES) -> list[tuple[str, Column]]:
-    """The four row rules in order, as (stage name, keep predicate)."""
-    seconds = trip_seconds()
+def rule_sql(df: DataFrame, rules: TripRules = DEFAULT_RULES) -> list[tuple[str, str]]:
+    """The four row rules in order, as (stage name, SQL keep predicate).
+
+    Each rule is one SQL expression, so building a plan costs one call into
+    the JVM per rule rather than one per operator.
+    """
+    seen_p = PICKUP_SEEN if PICKUP_SEEN in df.columns else "pickup_datetime IS NOT NULL"
+    seen_d = DROPOFF_SEEN if DROPOFF_SEEN in df.columns else "dropoff_datetime IS NOT NULL"
     return [
-        (NULLS, _time_seen(df, PICKUP_SEEN, "pickup_datetime")
-         & _time_seen(df, DROPOFF_SEEN, "dropoff_datetime")
-         & _present("trip_distance") & _present("fare_amount") & _present("total_amount")),
-        (DISTANCE, (F.col("trip_distance") >= rules.min_distance)
-         & (F.col("trip_distance") <= rules.max_distance)),
-        (FARE, (F.col("fare_amount") >= rules.min_fare) & (F.col("fare_amount") <= rules.max_fare)),
-        (DURATION, F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull()
-         & (seconds >= rules.min_seconds) & (seconds <= rules.max_seconds)),
+        (NULLS, f"({seen_p} AND {seen_d} AND {_present('trip_distance')} "
+                f"AND {_present('fare_amount')} AND {_present('total_amount')})"),
+        (DISTANCE, f"(trip_distance >= {_num(rules.min_distance)} "
+                   f"AND trip_distance <= {_num(rules.max_distance)})"),
+        (FARE, f"(fare_amount >= {_num(rules.min_fare)} AND fare_amount <= {_num(rules.max_fare)})"),
+        (DURATION, f"(pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL "
+                   f"AND {_SECONDS_SQL} >= {int(rules.min_seconds)} "
+                   f"AND {_SECONDS_SQL} <= {int(rules.max_seconds)})"),
     ]
 
 
+def rule_predicates(df: DataFrame, rules: TripRules = DEFAULT_RULES) -> list[tuple[str, Column]]:
+    """The four row rules in order, as (stage name, keep predicate)."""
+    return [(name, F.expr(sql)) for name, sql in rule_sql(df, rules)]
+
+
 def apply_rules(df: DataFrame, through: str = DURATION,
                 rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Keep rows passing every rule up to and including stage ``through``."""
     preds = []
-    for name, pred in rule_predicates(df, rules):
-        preds.append(pred)
+    for name, sql in rule_sql(df, rules):
+        preds.append(sql)
         if name == through:
             break
-    cond = preds[0]
-    for p in preds[1:]:
-        cond = cond & p
-    return df.where(cond)
+    return df.where(F.expr(" AND ".join(preds)))
 
 
 def first_failed_stage(df: DataFrame, rules: TripRules = DEFAULT_RULES) -> Column:
-    """Name of the first rule a row fails, NULL when it passes all four."""
-    out = None
-    for name, pred in rule_predicates(df, rules):
-        failed = ~F.coalesce(pred, F.lit(False))
-        out = F.when(failed, F.lit(name)) if out is None else out.when(failed, F.lit(name))
-    return out
+    """Name of the first rule a row fails, NULL when it passes all four.
+
+    A rule whose predicate is NULL counts as failed.
+    """
+    whens = " ".join(f"WHEN NOT coalesce({sql}, false) THEN '{name}'"
+                     for name, sql in rule_sql(df, rules))
+    return F.expr(f"CASE {whens} END")
 
 
 def trip_columns(df: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ def trips_per_hour(clean: DataFrame) -> DataFrame:
 def revenue_summary(clean: DataFrame) -> DataFrame:
     """Per pickup day: exact revenue, mean fare, mean duration, trips."""
     return (clean.groupBy("trip_year", "trip_month", "trip_day")
-            .agg(exact_sum(F.col("total_amount")).alias("total_revenue"),
-                 exact_mean(F.col("fare_amount")).alias("avg_fare"),
-                 exact_mean(F.col("trip_duration_min")).alias("avg_duration_min"),
+            .agg(exact_sum("total_amount").alias("total_revenue"),
+                 exact_mean("fare_amount").alias("avg_fare"),
+                 exact_mean("trip_duration_min").alias("avg_duration_min"),
                  F.count(F.lit(1)).alias("total_trips")))
 
 
@@ -57,8 +57,8 @@ def payment_summary(clean: DataFrame, payment_types: DataFrame) -> DataFrame:
     """
     agg = (clean.groupBy("payment_type")
            .agg(F.count(F.lit(1)).alias("total_trips"),
-                exact_sum(F.col("total_amount")).alias("total_revenue"),
-                exact_mean(F.col("tip_amount")).alias("avg_tip_amount")))
+                exact_sum("total_amount").alias("total_revenue"),
+                exact_mean("tip_amount").alias("avg_tip_amount")))
     return (attach_label(agg, payment_types)
             .select("payment_type", "payment_label", "total_trips", "total_revenue",
                     "avg_tip_amount"))

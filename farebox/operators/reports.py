@@ -37,9 +37,9 @@ def headline_totals(revenue_summary: DataFrame) -> DataFrame:
     """
     agg = revenue_summary.agg(
         F.coalesce(F.sum("total_trips"), F.lit(0)).cast("bigint").alias("total_trips"),
-        exact_sum(F.col("total_revenue")).alias("total_revenue"),
-        mean_of_exact_sum(F.col("avg_fare")).alias("avg_fare"),
-        mean_of_exact_sum(F.col("avg_duration_min")).alias("avg_duration_min"),
+        exact_sum("total_revenue").alias("total_revenue"),
+        mean_of_exact_sum("avg_fare").alias("avg_fare"),
+        mean_of_exact_sum("avg_duration_min").alias("avg_duration_min"),
         F.count(F.lit(1)).alias("_days"))
     return _summary_text(agg, F.col("_days") > 0).drop("_days")
 
@@ -48,9 +48,9 @@ def headline_totals_trip_weighted(clean: DataFrame) -> DataFrame:
     """One row of per-trip means over all clean trips."""
     return clean.agg(
         F.count(F.lit(1)).alias("total_trips"),
-        exact_sum(F.col("total_amount")).alias("total_revenue"),
-        exact_mean(F.col("fare_amount")).alias("avg_fare"),
-        exact_mean(F.col("trip_duration_min")).alias("avg_duration_min"))
+        exact_sum("total_amount").alias("total_revenue"),
+        exact_mean("fare_amount").alias("avg_fare"),
+        exact_mean("trip_duration_min").alias("avg_duration_min"))
 
 
 def hourly_profile(trips_per_hour: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def payment_share(payment_summary: DataFrame) -> DataFrame:
 def payment_revenue(payment_summary: DataFrame) -> DataFrame:
     """Revenue and trips per payment label, busiest label first."""
     return (payment_summary.groupBy("payment_label")
-            .agg(exact_sum(F.col("total_revenue")).alias("total_revenue"),
+            .agg(exact_sum("total_revenue").alias("total_revenue"),
                  F.sum("total_trips").cast("bigint").alias("total_trips"))
             .orderBy(F.col("total_trips").desc(), F.col("payment_label").asc()))
 
@@ -100,9 +100,9 @@ def monthly_summary(revenue_summary: DataFrame) -> DataFrame:
     """Per month: trips, revenue, mean daily fare and duration, with text."""
     agg = (revenue_summary.groupBy("trip_year", "trip_month")
            .agg(F.sum("total_trips").cast("bigint").alias("total_trips"),
-                exact_sum(F.col("total_revenue")).alias("total_revenue"),
-                mean_of_exact_sum(F.col("avg_fare")).alias("avg_fare"),
-                mean_of_exact_sum(F.col("avg_duration_min")).alias("avg_duration_min")))
+                exact_sum("total_revenue").alias("total_revenue"),
+                mean_of_exact_sum("avg_fare").alias("avg_fare"),
+                mean_of_exact_sum("avg_duration_min").alias("avg_duration_min")))
     return _summary_text(agg, F.lit(True)).orderBy("trip_year", "trip_month")
 
 

@@ -121,7 +121,7 @@ def publish_clean_trips_by_month(spark: SparkSession, data_dir: str,
     stored = spark.table(W.qualified(database, W.FACT_TABLE))
     return (stored.groupBy("trip_year", "trip_month")
             .agg(F.count(F.lit(1)).alias("total_rows"),
-                 exact_sum(F.col("total_amount")).alias("total_revenue")))
+                 exact_sum("total_amount").alias("total_revenue")))
 
 
 PUBLISH_CLEAN_TRIPS_BY_MONTH_SQL = with_clean(f"""
