@@ -97,6 +97,10 @@ def replace_table(df: DataFrame, database: str, table: str,
     """Overwrite a warehouse table with ``df`` (declared columns, Snappy Parquet)."""
     spark = df.sparkSession
     data = to_declared(df, table) if table in DECLARED_COLUMNS else df
+    if partition_by:
+        # Rows of one partition value arrive together within each task, so a
+        # task keeps one open file at a time instead of one per partition.
+        data = data.sortWithinPartitions(*partition_by)
     writer = (data.write.format("parquet").option("compression", "snappy").mode("overwrite")
               .option("path", table_location(spark, database, table)))
     if partition_by:
