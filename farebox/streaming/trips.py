@@ -280,15 +280,18 @@ def hourly_window_counts(stream: DataFrame, delay: str = "2 hours",
                          rules: C.TripRules = C.DEFAULT_RULES) -> DataFrame:
     """Event-time hourly pickups per zone, final once the watermark passes.
 
-    Rows are cleaned by the row rules (no cross-batch de-duplication, which
-    would need unbounded state); each (hour, zone) count is emitted once,
-    after the watermark (max event time seen minus ``delay``) passes the
-    hour's end, and rows older than the watermark are dropped.
+    Rows are cleaned by the row rules; repeated copies of a trip that arrive
+    within the watermark delay of each other are counted once
+    (``dropDuplicatesWithinWatermark`` keeps state only for that long).  Each
+    (hour, zone) count is emitted once, after the watermark (max event time
+    seen minus ``delay``) passes the hour's end, and rows older than the
+    watermark are dropped.
     """
-    valid = C.apply_rules(stream, C.DURATION, rules)
-    events = valid.select(wall_clock_instant(F.col("pickup_datetime")).alias("event_time"),
-                          "pickup_location_id")
-    counts = (events.withWatermark("event_time", delay)
+    valid = C.apply_rules(stream, C.DURATION, rules).select(*TRIP_COLUMNS)
+    events = (valid.withColumn("event_time", wall_clock_instant(F.col("pickup_datetime")))
+              .withWatermark("event_time", delay)
+              .dropDuplicatesWithinWatermark(list(TRIP_COLUMNS)))
+    counts = (events
               .groupBy(F.window("event_time", "1 hour"), "pickup_location_id")
               .agg(F.count(F.lit(1)).alias("total_trips")))
     return counts.select(to_wall_clock(F.col("window.start")).alias("window_start"),

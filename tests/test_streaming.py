@@ -101,3 +101,24 @@ def test_hourly_windows_drop_rows_behind_the_watermark(spark, scratch_dir):
     assert ("2025-01-01T10:00:00", 2) in got  # the late 10:50 trip was dropped
     assert ("2025-01-01T15:00:00", 1) in got
     assert not any(s == "2025-01-01T20:00:00" for s, _ in got)  # still open, not emitted
+
+
+def test_hourly_windows_count_repeated_copies_once(spark, scratch_dir):
+    # Made-up trips: the same trip sent twice, then a later trip closing the hour.
+    p = dt.datetime(2025, 1, 1, 10, 5)
+    trip = (1, p, p + dt.timedelta(minutes=10), 1, 2.0, 1, "N", 7, 8, 1, 10.0, 1.0, 12.0)
+    later = (1, p + dt.timedelta(hours=5), p + dt.timedelta(hours=5, minutes=10), 1, 2.0, 1, "N",
+             7, 8, 1, 10.0, 1.0, 12.0)
+    schema = ("VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+              "passenger_count bigint, trip_distance double, RatecodeID bigint, store_and_fwd_flag string, "
+              "PULocationID int, DOLocationID int, payment_type bigint, fare_amount double, "
+              "tip_amount double, total_amount double")
+    watch, out = f"{scratch_dir}/watch", f"{scratch_dir}/hourly"
+    for i, rows in enumerate([[trip], [trip], [later], [later]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{watch}/f{i}")
+        q = (S.hourly_window_counts(S.raw_streams(spark, {"trips": f"{watch}/*"}), "1 hour")
+             .writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows")
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = {(r.window_start.isoformat(), r.total_trips) for r in spark.read.parquet(f"{out}/rows").collect()}
+    assert got == {("2025-01-01T10:00:00", 1)}
