@@ -72,6 +72,36 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.null_profile(R.read_raw_exports(spark, data_dir))
 
 
+# Stored columns of the two raw exports, with their stored types.
+_FEES = ("extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+         "congestion_surcharge")
+TRIP_RECORDS_COLUMNS = (
+    [("VendorID", "int"), ("tpep_pickup_datetime", "timestamp"), ("tpep_dropoff_datetime", "timestamp"),
+     ("passenger_count", "bigint"), ("trip_distance", "double"), ("RatecodeID", "bigint"),
+     ("store_and_fwd_flag", "string"), ("PULocationID", "int"), ("DOLocationID", "int"),
+     ("payment_type", "bigint"), ("fare_amount", "double")]
+    + [(c, "double") for c in _FEES] + [("Airport_fee", "double"), ("cbd_congestion_fee", "double")])
+TRIP_RECORDS_TEXT_COLUMNS = [
+    (c.lower(), {"timestamp": "string", "bigint": "double" if c in ("passenger_count", "RatecodeID")
+                 else "bigint"}.get(t, t))
+    for c, t in TRIP_RECORDS_COLUMNS]
+
+
+def _column_profile_sql(table: str, column: str, data_type: str) -> str:
+    c = f'"{column}"'
+    nan = f"count_if(isnan({c}))" if data_type == "double" else "0"
+    blank = (f"count_if(trim(regexp_replace({c}, '\\s', ' ', 'g')) = '')"
+             if data_type == "string" else "0")
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows, "
+            f"count(*) - count({c}) AS null_count, CAST({nan} AS BIGINT) AS nan_count, "
+            f"CAST({blank} AS BIGINT) AS empty_text_count FROM {table}")
+
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    [_column_profile_sql("trip_records", c, t) for c, t in TRIP_RECORDS_COLUMNS]
+    + [_column_profile_sql("trip_records_text", c, t) for c, t in TRIP_RECORDS_TEXT_COLUMNS])
+
+
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed rows with every value the trip rules need."""
     return C.drop_incomplete(_conformed(spark, data_dir))
