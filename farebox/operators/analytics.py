@@ -99,11 +99,16 @@ def rolling_7day_revenue(clean: DataFrame, days: int = 7) -> DataFrame:
 
 
 def weekday_hour_profile(clean: DataFrame) -> DataFrame:
-    """Mean trips per ISO weekday and hour over the dates of that weekday."""
-    base = clean.select(iso_weekday(F.col("pickup_datetime")).alias("weekday"), "trip_hour",
-                        pickup_date(F.col("pickup_datetime")).alias("pickup_date"))
-    counts = base.groupBy("weekday", "trip_hour").agg(_trips())
-    days = base.groupBy("weekday").agg(F.countDistinct("pickup_date").alias("days"))
+    """Mean trips per ISO weekday and hour over the dates of that weekday.
+
+    Trips are aggregated once, to (date, hour); weekday totals and the number
+    of dates per weekday both come from that small table.
+    """
+    by_date_hour = (clean.groupBy(pickup_date(F.col("pickup_datetime")).alias("pickup_date"), "trip_hour")
+                    .agg(_n().alias("n"))
+                    .withColumn("weekday", iso_weekday(F.col("pickup_date"))))
+    counts = by_date_hour.groupBy("weekday", "trip_hour").agg(F.sum("n").cast("bigint").alias("total_trips"))
+    days = by_date_hour.groupBy("weekday").agg(F.countDistinct("pickup_date").alias("days"))
     return (counts.join(days, "weekday")
             .select("weekday", "trip_hour", "total_trips", "days",
                     (F.col("total_trips") / F.col("days")).alias("avg_trips")))
@@ -170,11 +175,19 @@ def revenue_by_zone(clean: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(clean: DataFrame) -> DataFrame:
-    """Trips and exact revenue per day, per month and overall, in one result."""
-    cube = clean.groupingSets(
+    """Trips and exact revenue per day, per month and overall, in one result.
+
+    Trips are aggregated to days first (exact integer cents add up), and the
+    grouping sets then run over the small daily table, so no trip row is
+    replicated per grouping set.
+    """
+    daily = (clean.groupBy("trip_year", "trip_month", "trip_day")
+             .agg(_n().alias("n"), F.sum(units(F.col("total_amount"))).alias("u")))
+    cube = daily.groupingSets(
         [["trip_year", "trip_month", "trip_day"], ["trip_year", "trip_month"], []],
         "trip_year", "trip_month", "trip_day",
-    ).agg(_trips(), exact_sum("total_amount").alias("total_revenue"),
+    ).agg(F.sum("n").cast("bigint").alias("total_trips"),
+          units_to_double(F.sum("u")).alias("total_revenue"),
           F.grouping_id().alias("_g"))
     level = (F.when(F.col("_g") == 0, "day").when(F.col("_g") == 1, "month")
              .otherwise("all"))
