@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators import kpis as K
+from farebox.operators import cleaning as C
 from farebox.operators.cleaning import CLEAN_COLUMNS, clean_trips
 from farebox.sources import warehouse as W
 from farebox.sources.raw import check_required, conform_all
@@ -48,6 +49,39 @@ def refresh_warehouse(spark: SparkSession, exports: list[tuple[str, DataFrame]],
     return W.table_row_counts(spark, database)
 
 
+def refresh_warehouse_audited(spark: SparkSession, exports: list[tuple[str, DataFrame]],
+                              payment_types: DataFrame, database: str) -> tuple[DataFrame, dict]:
+    """Full refresh that also returns the cleaning funnel, from the same pass.
+
+    The per-stage counts are observed (``DataFrame.observe``) while the fact
+    table is written, so the audit costs no extra pass over the raw input.
+    Observing sits below the rule filter, so the range rules are no longer
+    pushed into the scan; use :func:`refresh_warehouse` when no audit is
+    needed.  Returns (table row counts, {stage: rows removed}).
+    """
+    from pyspark.sql import Observation
+
+    for name, df in exports:
+        check_required(name, df)
+    W.ensure_database(spark, database)
+    conformed = conform_all(exports, keep_presence=True)
+    tagged = conformed.withColumn("_stage", C.first_failed_stage(conformed))
+    seen = Observation("cleaning_funnel")
+    observed = tagged.observe(
+        seen, F.count(F.lit(1)).alias("raw_rows"),
+        *[F.count_if(F.col("_stage") == s).alias(s) for s in C.RULE_STAGES])
+    valid = observed.where(F.col("_stage").isNull()).select(*C.TRIP_COLUMNS)
+    W.replace_table(C.enrich(valid.distinct()), database, W.FACT_TABLE)
+    publish_kpis(spark, database, payment_types)
+    counts = W.table_row_counts(spark, database)
+    metrics = seen.get
+    stored = spark.table(W.qualified(database, W.FACT_TABLE)).count()
+    kept = metrics["raw_rows"] - sum(metrics[s] for s in C.RULE_STAGES)
+    funnel = {s: metrics[s] for s in C.RULE_STAGES}
+    funnel[C.DUPLICATES] = kept - stored
+    return counts, funnel
+
+
 def new_trips_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Clean candidate rows not already stored, comparing all 17 columns.
 

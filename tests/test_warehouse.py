@@ -64,3 +64,12 @@ def test_missing_kpi_table_reads_as_typed_empty_frame(spark):
 def test_append_keeps_existing_rows(spark, small_dir):
     got = warehouse_jobs.append_table_sink(spark, small_dir, "wh_append")
     assert got.where(F.col("copies") != 2).count() == 0
+
+
+def test_audited_refresh_reports_the_funnel_from_the_write_pass(spark, odd_dir):
+    counts, funnel = RF.refresh_warehouse_audited(
+        spark, read_raw_exports(spark, odd_dir), read_payment_types(spark, odd_dir), "wh_audit")
+    want = {r.stage: r.rows_removed for r in cleaning_jobs.cleaning_funnel(spark, odd_dir).collect()}
+    assert funnel == want
+    got = {r.table_name: r.total_rows for r in counts.collect()}
+    assert got["taxi_trips_clean"] == cleaning_jobs.clean_trips(spark, odd_dir).count()
