@@ -79,8 +79,34 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+# Schemas inferred from Parquet footers, by (path, size, modification time):
+# reading a file again with its known schema skips the footer read.
+_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def _file_key(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """(path, size, modification time) of a single file; None otherwise."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    except Exception:
+        return None
+    if status.isDirectory():
+        return None
+    return (path, status.getLen(), status.getModificationTime())
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
+    """One stored table, ``<data_dir>/<table>.parquet`` (a file or a folder)."""
+    path = table_path(data_dir, table)
+    key = _file_key(spark, path)
+    if key is not None and key in _SCHEMAS:
+        return spark.read.schema(_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if key is not None:
+        _SCHEMAS[key] = df.schema
+    return df
 
 
 def read_raw_exports(spark: SparkSession, data_dir: str,

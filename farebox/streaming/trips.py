@@ -35,7 +35,7 @@ from farebox.operators import cleaning as C
 from farebox.operators.kpis import rank_order
 from farebox.plans.refresh import new_trips_only
 from farebox.sources.codes import attach_label
-from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, conform, table_path
+from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, conform, read_table
 
 BATCH = "batch_id"
 OUTPUTS = ("facts", "quarantine", "funnel", "kpi_trips_per_hour", "kpi_revenue_summary",
@@ -51,7 +51,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def raw_stream(spark: SparkSession, data_dir: str, table: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one raw export stored as ``<table>.parquet`` in ``data_dir``."""
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
+    schema = read_table(spark, data_dir, table).schema
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{table}.parquet"))
     if max_files_per_trigger:
