@@ -136,3 +136,21 @@ def weighted_daily_estimate(kept: DataFrame, prob: Column) -> DataFrame:
     return (kept.groupBy(*DAY)
             .agg(F.sum(units_to_double(units(F.col("total_amount"))) * weight).alias("est_revenue"),
                  F.round(F.sum(weight)).cast("bigint").alias("est_trips")))
+
+
+def on_every_trip_day(estimates: DataFrame, conformed: DataFrame,
+                      rules: C.TripRules = C.DEFAULT_RULES) -> DataFrame:
+    """Daily estimates for every day with clean trips, zero where none was sampled.
+
+    De-duplication never removes a day's last trip, so the days with clean
+    trips are the days with valid rows; those come from a small partial
+    aggregate of the valid rows, without the de-duplication shuffle.
+    """
+    p = F.col("pickup_datetime")
+    days = (C.apply_rules(conformed, C.DURATION, rules)
+            .groupBy(F.year(p).cast("int").alias("trip_year"), F.month(p).cast("int").alias("trip_month"),
+                     F.dayofmonth(p).cast("int").alias("trip_day"))
+            .agg(F.count(F.lit(1)).alias("_rows")).drop("_rows"))
+    return (days.join(estimates, list(DAY), "left")
+            .select(*DAY, F.coalesce(F.col("est_revenue"), F.lit(0.0)).alias("est_revenue"),
+                    F.coalesce(F.col("est_trips"), F.lit(0)).cast("bigint").alias("est_trips")))

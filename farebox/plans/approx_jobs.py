@@ -57,5 +57,7 @@ def approx_daily_revenue_from_sample(spark: SparkSession, data_dir: str, fractio
     only moves the sampled rows.
     """
     big = F.abs(F.col("total_amount")) > F.lit(take_all_above)
-    sample = AP.sample_clean_trips(_conformed(spark, data_dir), fraction, seed=7, always=big)
-    return AP.weighted_daily_estimate(sample, F.when(big, F.lit(1.0)).otherwise(F.lit(fraction)))
+    conformed = _conformed(spark, data_dir)
+    sample = AP.sample_clean_trips(conformed, fraction, seed=7, always=big)
+    estimates = AP.weighted_daily_estimate(sample, F.when(big, F.lit(1.0)).otherwise(F.lit(fraction)))
+    return AP.on_every_trip_day(estimates, conformed)

@@ -106,3 +106,10 @@ def test_sampling_before_dedup_equals_sampling_the_clean_table(spark, small_dir,
         early = AP.sample_clean_trips(conformed, 0.2, seed=9)
         late = AP.sample_trips(clean, 0.2, seed=9)
         assert sorted(map(str, early.collect())) == sorted(map(str, late.collect()))
+
+
+def test_sampled_daily_revenue_lists_every_day_with_trips(spark, small_dir):
+    from farebox.plans import approx_jobs
+    got = approx_jobs.approx_daily_revenue_from_sample(spark, small_dir, fraction=0.05)
+    days = cleaning_jobs.clean_trips(spark, small_dir).select(*DAY).distinct()
+    assert got.count() == days.count() == got.join(days, DAY).count()
