@@ -6,7 +6,7 @@
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings (master, warehouse, checkpoint folder) come from spark-submit or
-the Spark configuration files.
+the Spark configuration files; the web UI is not started.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m farebox list'")
     from pyspark.sql import SparkSession
-    spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"farebox-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     jobs[args.job](spark, args.data_dir).show(args.show, truncate=False)
 
 
