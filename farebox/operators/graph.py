@@ -34,14 +34,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rtol: float = 1e-6,
              max_iter: int = 300, check_every: int = 10) -> DataFrame:
     """Stationary PageRank scores (summing to 1) of a weighted directed graph.
 
-    Dangling nodes (no out-edges) spread their score evenly over all nodes.
-    Each step uses the previous scores exactly once (a left join with the
-    normalised edges, where a dangling node yields one row with no target),
-    so the plan grows linearly between checkpoints.  Every ``check_every``
-    steps the scores are checkpointed and iteration stops once no score
-    moved by more than ``rtol`` of its value since the previous checkpoint
-    (the error left is then a small fraction of that, as the change shrinks
-    by a factor ``damping`` per step).
+    Dangling nodes (no out-edges) spread their score evenly over all nodes,
+    like the teleport step.  In that case the PageRank vector is the
+    solution of ``x = damping * P^T x + 1/N`` scaled to sum 1, so the
+    iteration needs no global sum of dangling mass: each step is one join of
+    the scores with the normalised edges and one group-by on the target, and
+    a single normalisation runs at the end.  Every ``check_every`` steps the
+    scores are checkpointed and iteration stops once no score moved by more
+    than ``rtol`` of its value since the previous checkpoint.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -52,29 +52,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rtol: float = 1e-6,
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "zone_id int, score double")
-    everything = Window.partitionBy()
-    ranks = nodes.select("zone_id", F.lit(1.0 / n).alias("score")).checkpoint()
-    previous = ranks
-    base = (1.0 - damping) / n
+    teleport = 1.0 / n
+    # Start at the fixed point's scale when no node is dangling (sum 1/(1-d)).
+    x = nodes.select("zone_id", F.lit(teleport / (1.0 - damping)).alias("x")).checkpoint()
+    previous = x
     for i in range(1, max_iter + 1):
-        flow = (ranks.join(norm, ranks.zone_id == norm.src, "left")
-                .select("dst", (F.col("score") * F.coalesce("p", F.lit(1.0))).alias("m")))
-        into = (flow.groupBy("dst").agg(F.sum("m").alias("c"))
-                .withColumn("_dangling", F.sum(F.when(F.col("dst").isNull(), F.col("c"))).over(everything)))
-        joined = nodes.join(into, nodes.zone_id == into.dst, "left")
-        dangling = F.coalesce(F.max("_dangling").over(everything), F.lit(0.0))
-        ranks = joined.select(
-            "zone_id",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(float(n))))
-            .alias("score"))
+        into = (x.join(norm, x.zone_id == norm.src)
+                .groupBy(F.col("dst").alias("zone_id"))
+                .agg(F.sum(F.col("x") * F.col("p")).alias("c")))
+        x = nodes.join(into, "zone_id", "left").select(
+            "zone_id", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"))
         if i % check_every == 0 or i == max_iter:
-            ranks = ranks.checkpoint()
-            delta = (ranks.join(previous.withColumnRenamed("score", "_old"), "zone_id")
-                     .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).collect()[0][0])
-            previous = ranks
+            x = x.checkpoint()
+            delta = (x.join(previous.withColumnRenamed("x", "_old"), "zone_id")
+                     .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x"))).collect()[0][0])
+            previous = x
             if delta <= rtol:
                 break
-    return ranks.select(F.col("zone_id").cast("int"), "score")
+    total = F.sum("x").over(Window.partitionBy())
+    return x.select(F.col("zone_id").cast("int"), (F.col("x") / total).alias("score"))
 
 
 def rank_scores(scores: DataFrame) -> DataFrame:
