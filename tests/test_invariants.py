@@ -74,3 +74,18 @@ def test_top_zones_is_a_bounded_top_k(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(kpi_jobs.trips_per_hour(spark, small_dir))
     assert "store_and_fwd_flag" not in plan and "congestion_surcharge" not in plan
+
+
+def test_chronological_reports_come_in_date_order(spark, small_dir):
+    from farebox.plans import report_jobs
+    labels = [r.date_label for r in report_jobs.daily_revenue_series(spark, small_dir).collect()]
+    assert labels == sorted(labels)
+    months = [(r.trip_year, r.trip_month) for r in report_jobs.monthly_summary(spark, small_dir).collect()]
+    assert months == sorted(months)
+    hours = [r.trip_hour for r in report_jobs.hourly_profile(spark, small_dir).collect()]
+    assert hours == sorted(hours)
+
+
+def test_payment_labels_join_is_broadcast(spark, small_dir):
+    plan = _plan(kpi_jobs.payment_summary(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
