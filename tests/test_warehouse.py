@@ -73,3 +73,16 @@ def test_audited_refresh_reports_the_funnel_from_the_write_pass(spark, odd_dir):
     assert funnel == want
     got = {r.table_name: r.total_rows for r in counts.collect()}
     assert got["taxi_trips_clean"] == cleaning_jobs.clean_trips(spark, odd_dir).count()
+
+
+def test_refresh_from_globbed_files_equals_refresh_from_tables(spark, small_dir, scratch_dir):
+    exports = {}
+    for name, df in read_raw_exports(spark, small_dir):
+        for i, part in enumerate(df.randomSplit([1.0, 1.0, 1.0], seed=1)):
+            part.write.parquet(f"{scratch_dir}/{name}/month{i}")
+        exports[name] = [f"{scratch_dir}/{name}/month*/*.parquet"]
+    counts = warehouse_jobs.refresh_from_files(spark, exports, read_payment_types(spark, small_dir), "wh_glob")
+    got = {r.table_name: r.total_rows for r in counts.collect()}
+    assert got["taxi_trips_clean"] == cleaning_jobs.clean_trips(spark, small_dir).count()
+    assert normalized(spark.table(W.qualified("wh_glob", "revenue_summary")).collect()) == \
+        normalized(warehouse_jobs.replace_table_sink(spark, small_dir, "wh_glob_check").collect())
