@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,10 +87,16 @@ class CleaningSink:
         return self.path("_checkpoint")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """The output folder as a table; None while it holds no data files."""
         p = self.path(name)
         if not path_exists(spark, p):
             return None
-        return spark.read.parquet(p)
+        try:
+            return spark.read.parquet(p)
+        except AnalysisException as e:
+            if "UNABLE_TO_INFER_SCHEMA" in str(e):
+                return None
+            raise
 
 
 def _write_batch(df: DataFrame, sink: CleaningSink, name: str, batch_id: int,
@@ -149,7 +156,9 @@ def process_batch(batch: DataFrame, batch_id: int, sink: CleaningSink,
         _write_batch(new, sink, "facts", batch_id, partition_by=MONTH)
         candidates.unpersist()
 
-        new_facts = sink.read(spark, "facts").where(F.col(BATCH) == batch_id).drop(BATCH)
+        stored_now = sink.read(spark, "facts")
+        new_facts = (new.limit(0) if stored_now is None
+                     else stored_now.where(F.col(BATCH) == batch_id).select(*C.CLEAN_COLUMNS))
         for name, df in kpi_partials(new_facts).items():
             _write_batch(df, sink, name, batch_id)
 

@@ -122,3 +122,18 @@ def test_hourly_windows_count_repeated_copies_once(spark, scratch_dir):
         q.awaitTermination()
     got = {(r.window_start.isoformat(), r.total_trips) for r in spark.read.parquet(f"{out}/rows").collect()}
     assert got == {("2025-01-01T10:00:00", 1)}
+
+
+def test_a_first_batch_without_valid_rows_is_handled(spark, scratch_dir):
+    from tests.edge_rows import EDGE_ROWS, edge_typed_export
+    rejected = [r for r in EDGE_ROWS if r[-1] not in ("kept", "duplicate")]
+    kept = [r for r in EDGE_ROWS if r[-1] in ("kept", "duplicate")]
+    watch = f"{scratch_dir}/watch"
+    edge_typed_export(spark, rejected).coalesce(1).write.parquet(f"{watch}/f0")
+    edge_typed_export(spark, kept).coalesce(1).write.parquet(f"{watch}/f1")
+    sink = S.CleaningSink(f"{scratch_dir}/sink")
+    stream = S.raw_streams(spark, {"edge": f"{watch}/*"}, max_files_per_trigger=1)
+    S.start_cleaning(stream, sink).awaitTermination()
+    assert S.stored_facts(spark, sink).count() == 6
+    funnel = {r.stage: r.rows_removed for r in S.cleaning_funnel(spark, sink).collect()}
+    assert funnel == {"nulls": 2, "distance": 2, "fare": 2, "duration": 3, "duplicates": 1}
