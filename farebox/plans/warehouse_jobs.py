@@ -151,6 +151,17 @@ def rejected_trips_table(spark: SparkSession, data_dir: str,
     return spark.table(W.qualified(database, "rejected_trips"))
 
 
+def dashboard_datasets(spark: SparkSession, database: str = "trip_warehouse") -> dict[str, DataFrame]:
+    """Every dashboard dataset, computed from the KPI tables stored in ``database``.
+
+    A KPI table that is missing reads as its declared empty table, so the
+    affected reports are empty (the headline reads 'N/A') rather than failing.
+    """
+    kpis = {t: W.read_table_or_empty(spark, database, t) for t in W.KPI_TABLES}
+    return RP.dashboard_reports(kpis["trips_per_hour"], kpis["revenue_summary"],
+                                kpis["top_pickup_zones"], kpis["payment_summary"])
+
+
 def dashboard_reports(spark: SparkSession, data_dir: str,
                       database: str = "trip_dashboard") -> DataFrame:
     """Refresh the warehouse, then build every dashboard dataset from stored KPIs.
@@ -158,9 +169,7 @@ def dashboard_reports(spark: SparkSession, data_dir: str,
     Returns one row per report dataset with its row count.
     """
     warehouse_refresh(spark, data_dir, database)
-    kpis = {t: W.read_table_or_empty(spark, database, t) for t in W.KPI_TABLES}
-    reports = RP.dashboard_reports(kpis["trips_per_hour"], kpis["revenue_summary"],
-                                   kpis["top_pickup_zones"], kpis["payment_summary"])
+    reports = dashboard_datasets(spark, database)
     parts = [df.agg(F.count(F.lit(1)).alias("total_rows"))
              .select(F.lit(name).alias("report_name"), "total_rows")
              for name, df in reports.items()]

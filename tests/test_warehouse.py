@@ -86,3 +86,13 @@ def test_refresh_from_globbed_files_equals_refresh_from_tables(spark, small_dir,
     assert got["taxi_trips_clean"] == cleaning_jobs.clean_trips(spark, small_dir).count()
     assert normalized(spark.table(W.qualified("wh_glob", "revenue_summary")).collect()) == \
         normalized(warehouse_jobs.replace_table_sink(spark, small_dir, "wh_glob_check").collect())
+
+
+def test_dashboard_from_a_warehouse_missing_a_kpi_table(spark, small_dir):
+    warehouse_jobs.warehouse_refresh(spark, small_dir, "wh_dash")
+    W.drop_table(spark, "wh_dash", "revenue_summary")
+    reports = warehouse_jobs.dashboard_datasets(spark, "wh_dash")
+    headline = reports["headline_totals"].collect()[0]
+    assert headline.total_trips == 0 and headline.total_revenue_text == "N/A"
+    assert reports["daily_revenue_series"].count() == 0
+    assert reports["hourly_profile"].count() > 0
