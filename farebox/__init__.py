@@ -1,8 +1,11 @@
 """farebox: clean raw metered-trip exports and publish trip KPIs with Spark.
 
 The package is a set of DataFrame-in, DataFrame-out operators.  Callers
-supply the SparkSession; nothing here collects rows to the driver, and only
-the sink helpers in :mod:`farebox.sources.warehouse` run actions.
+supply the SparkSession and no data rows are collected to the driver.
+Actions run only where a job has to write or decide something: table and
+streaming sinks, convergence checks of iterative algorithms, the size check
+before a broadcast, checkpoints of reused intermediates, and model
+training; everything else stays lazy.
 
 Layout:
   functions/  Column expressions: time parsing, exact money sums, labels.
