@@ -71,6 +71,11 @@ def declare_tables(spark: SparkSession, database: str) -> None:
                   f"USING parquet OPTIONS ('compression' 'snappy') LOCATION '{where}'")
 
 
+def list_databases(spark: SparkSession) -> DataFrame:
+    """Names of the databases in the session catalog."""
+    return spark.sql("SHOW DATABASES").select(F.col("namespace").alias("database_name"))
+
+
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """Names of the tables in the warehouse database."""
     return spark.sql(f"SHOW TABLES IN `{database}`").select("tableName")

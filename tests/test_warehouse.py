@@ -96,3 +96,9 @@ def test_dashboard_from_a_warehouse_missing_a_kpi_table(spark, small_dir):
     assert headline.total_trips == 0 and headline.total_revenue_text == "N/A"
     assert reports["daily_revenue_series"].count() == 0
     assert reports["hourly_profile"].count() > 0
+
+
+def test_catalog_lists_the_warehouse(spark, small_dir):
+    W.declare_tables(spark, "wh_catalog")
+    assert "wh_catalog" in {r.database_name for r in W.list_databases(spark).collect()}
+    assert {r.tableName for r in W.list_tables(spark, "wh_catalog").collect()} >= set(W.WAREHOUSE_TABLES)
