@@ -23,7 +23,7 @@ from farebox.functions.money import exact_mean, exact_sum, units, units_to_doubl
 from farebox.functions.times import iso_weekday, pickup_date
 from farebox.operators.joins import join_checked_small
 from farebox.operators.kpis import rank_order
-from farebox.sources.warehouse import ensure_checkpoint_dir
+from farebox.sources.scratch import ensure_checkpoint_dir
 
 def _n() -> Column:
     return F.count(F.lit(1))

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.sources.warehouse import ensure_checkpoint_dir
+from farebox.operators.components import connected_components
+from farebox.sources.scratch import Scratch, ensure_checkpoint_dir
 
 
 def zone_edges(clean: DataFrame) -> DataFrame:
@@ -69,6 +70,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rtol: float = 1e-6,
             previous = x
             if delta <= rtol:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_iter} steps")
     total = F.sum("x").over(Window.partitionBy())
     return x.select(F.col("zone_id").cast("int"), (F.col("x") / total).alias("score"))
 
@@ -83,29 +86,9 @@ def rank_scores(scores: DataFrame) -> DataFrame:
     return scores.select("zone_id", "score", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def connected_groups(edges: DataFrame, check_every: int = 3, max_iter: int = 100) -> DataFrame:
-    """Undirected connected components; group_id is the smallest member id.
-
-    Min-label propagation: each zone repeatedly takes the smallest label
-    among itself and its neighbours (a self-edge carries its own label),
-    until no label changed since the previous checkpoint.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    nodes = zone_nodes(edges)
-    links = (edges.select("src", "dst")
-             .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-             .union(nodes.select(F.col("zone_id").alias("src"), F.col("zone_id").alias("dst")))
-             .distinct().checkpoint())
-    labels = nodes.select("zone_id", F.col("zone_id").alias("group_id")).checkpoint()
-    previous = labels
-    for i in range(1, max_iter + 1):
-        labels = (labels.join(links, labels.zone_id == links.src)
-                  .groupBy(F.col("dst").alias("zone_id")).agg(F.min("group_id").alias("group_id")))
-        if i % check_every == 0 or i == max_iter:
-            labels = labels.checkpoint()
-            changed = (labels.join(previous.withColumnRenamed("group_id", "_old"), "zone_id")
-                       .where(F.col("group_id") != F.col("_old")).count())
-            previous = labels
-            if changed == 0:
-                break
-    return labels.select(F.col("zone_id").cast("int"), F.col("group_id").cast("int"))
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Undirected connected components; group_id is the smallest member id."""
+    found = connected_components(edges.select("src", "dst"),
+                                 Scratch(edges.sparkSession, "zone-groups"))
+    return found.select(F.col("node").cast("int").alias("zone_id"),
+                        F.col("component").cast("int").alias("group_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.sources.warehouse import ensure_checkpoint_dir
+from farebox.sources.scratch import ensure_checkpoint_dir
 
 # Largest small side, in rows, that is shipped to every task.
 BROADCAST_MAX_ROWS = 200_000

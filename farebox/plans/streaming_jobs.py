@@ -18,7 +18,7 @@ from farebox.plans.kpi_jobs import (PAYMENT_SUMMARY_SQL, REVENUE_SUMMARY_SQL,
 from farebox.plans.cleaning_jobs import CLEAN_TRIPS_SQL, CLEANING_FUNNEL_SQL, REJECTED_TRIPS_SQL
 from farebox.sources.codes import read_payment_types
 from farebox.sources.raw import RAW_TABLES
-from farebox.sources.warehouse import shared_scratch
+from farebox.sources.scratch import shared_scratch
 from farebox.streaming import trips as S
 
 _LOCK = threading.Lock()

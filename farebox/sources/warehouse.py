@@ -10,8 +10,6 @@ every other failure propagates.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,28 +167,3 @@ def table_row_counts(spark: SparkSession, database: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def shared_scratch(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for intermediate files, on storage the cluster shares.
-
-    Uses the session's ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint folder); when neither is set, a folder inside the warehouse.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
-    return f"{root.rstrip('/')}/farebox-{purpose}-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's checkpoint folder; set one only when none is set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(root or shared_scratch(spark, "checkpoints"))
