@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-# Characters of text that one vectorised step works on, unless one text alone is longer.
-STEP_CHARS = 2_000_000
+# Bytes and rows of text that one vectorised step works on, unless one text alone is longer.
+STEP_BYTES, STEP_ROWS = 2_000_000, 1_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,17 +17,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def text_steps(batches: Iterable[pa.RecordBatch], column: str = "text",
-               step_chars: int = STEP_CHARS) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of each piece stay near ``step_chars``."""
+               step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that the texts of each piece stay near ``step_bytes``."""
     for batch in batches:
-        start, chars = 0, 0
-        lengths = pa.compute.binary_length(batch.column(column)).to_pylist()
+        start, size = 0, 0
+        lengths = pc.binary_length(batch.column(column)).to_pylist()
         for i, n in enumerate(lengths):
             n = n or 0
-            if i > start and chars + n > step_chars:
+            if i > start and (size + n > step_bytes or i - start == STEP_ROWS):
                 yield batch.slice(start, i - start)
-                start, chars = i, 0
-            chars += n
+                start, size = i, 0
+            size += n
         if batch.num_rows > start:
             yield batch.slice(start)
 

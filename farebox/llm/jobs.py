@@ -5,11 +5,19 @@ Every job takes a session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.llm.corpus import table
 from farebox.llm.exact_dedup import exact_copies
+from farebox.llm.language import fit_languages, identify_languages
+from farebox.llm.licences import scan_licences
 from farebox.llm.mixing import mix_sources
+from farebox.llm.quality import score_quality
+from farebox.llm.sentence_pieces import encode_documents
+from farebox.llm.url_rules import judge_urls
 from farebox.sources.scratch import Scratch
 
 
@@ -21,3 +29,44 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document enter a mix with target weights by source."""
     return mix_sources(table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the decoded text."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return (encode_documents(table(spark, data_dir, "documents"), tokenizer_model())
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(ids, 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def tokenizer_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def held_out() -> Column:
+    """A quarter of all documents, by a checksum of their id, is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the others' labels."""
+    docs = table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(~held_out()), Scratch(spark, "languages"))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan_licences(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from disagreeing rules of thumb."""
+    return score_quality(table(spark, data_dir, "documents"), Scratch(spark, "quality"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages' addresses are allowed."""
+    return judge_urls(table(spark, data_dir, "pages"))
