@@ -15,9 +15,11 @@ from farebox.llm.exact_dedup import exact_copies
 from farebox.llm.language import fit_languages, identify_languages
 from farebox.llm.licences import scan_licences
 from farebox.llm.mixing import mix_sources
+from farebox.llm.near_dedup import near_duplicates
 from farebox.llm.quality import score_quality
 from farebox.llm.sentence_pieces import encode_documents
 from farebox.llm.url_rules import judge_urls
+from farebox.llm.vector_dedup import near_vectors
 from farebox.sources.scratch import Scratch
 
 
@@ -70,3 +72,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages' addresses are allowed."""
     return judge_urls(table(spark, data_dir, "pages"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their runs of four words."""
+    return near_duplicates(table(spark, data_dir, "documents"), Scratch(spark, "near-duplicates"),
+                           words=4)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return near_vectors(table(spark, data_dir, "embeddings"), Scratch(spark, "near-vectors"))
