@@ -17,6 +17,7 @@ from farebox.llm.licences import scan_licences
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_dedup import near_duplicates
 from farebox.llm.quality import score_quality
+from farebox.llm.repeated_passages import remove_repeats
 from farebox.llm.sentence_pieces import encode_documents
 from farebox.llm.url_rules import judge_urls
 from farebox.llm.vector_dedup import near_vectors
@@ -83,3 +84,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     return near_vectors(table(spark, data_dir, "embeddings"), Scratch(spark, "near-vectors"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
