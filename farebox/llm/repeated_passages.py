@@ -12,16 +12,20 @@ each learns the smallest document that has it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.corpus import text_steps
+from farebox.llm.exact_dedup import golomb_decode, golomb_encode
 from farebox.llm.suffix_sorting import suffix_array
 
 LENGTH, GRAM = 50, 20
+HASH_BITS = 48
 # Most windows in one piece.
 PIECE = LENGTH - GRAM + 1
 # Pairs of hash and document that a task gathers before it sends them.
@@ -64,7 +68,7 @@ def _runs(batch: pa.RecordBatch) -> tuple[bytes, np.ndarray, np.ndarray, np.ndar
     row = np.repeat(np.arange(len(texts)), windows)
     at = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
     where = at + starts[row]
-    own = hashes[where]
+    own = (hashes[where] >> np.uint64(64 - HASH_BITS)).astype(np.int64)
     new = np.ones(len(row), bool)
     new[1:] = (own[1:] != own[:-1]) | (row[1:] != row[:-1])
     first = np.flatnonzero(new)
@@ -94,66 +98,81 @@ def _shared(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     hashes, docs = hashes[fresh], docs[fresh]
     first = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
     several = (np.diff(np.append(np.flatnonzero(first), len(hashes))) > 1)[np.cumsum(first) - 1]
-    return np.stack([hashes, docs.view(np.uint64)]), first, several
+    return np.stack([hashes, docs]), first, several
 
 
-def _told(pairs: np.ndarray) -> Iterator[tuple]:
-    for doc, own in _by(pairs[1].view(np.int64), pairs[0]):
-        yield -1, int(doc), own.tobytes(), None
+def _told(pairs: np.ndarray) -> pa.RecordBatch:
+    """Each document with its shared hashes."""
+    rows = [(int(doc), own.tobytes()) for doc, own in _by(pairs[1], pairs[0])]
+    docs, hashes = zip(*rows) if rows else ((), ())
+    return pa.record_batch({"doc_id": pa.array(docs, pa.int64()), "hashes": pa.array(hashes, pa.binary())})
 
 
-def _table(rows: list[tuple]) -> dict:
-    owner, doc, hashes, docs = zip(*rows) if rows else ((),) * 4
-    return {"owner": pa.array(owner, pa.int32()), "doc_id": pa.array(doc, pa.int64()),
-            "hashes": pa.array(hashes, pa.binary()), "docs": pa.array(docs, pa.binary())}
+MESSAGE = ("owner long, n long, k long, quotients binary, remainders binary, docs binary, "
+           "doc_id long, hashes binary")
 
 
-MESSAGE = "owner int, doc_id long, hashes binary, docs binary"
+def _width(owners: int) -> int:
+    """How many hashes each owner's range has."""
+    return (1 << HASH_BITS) // owners + 1
 
 
-def _announce(owners: int):
-    """Messages to the owners of hashes, one document for each hash.
+def _announce(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
+    """Messages to the owners of ranges of hashes: each hash once, with one document.
 
-    Hashes that several documents of this task have are known to be shared, so
-    those documents are told at once (owner -1), however many they are.
+    Hashes that several documents of this task have are known to be shared.
+    Those documents are told directly, however many they are; the rows for
+    them only pass through some owner.
     """
-    def send(gathered: list[np.ndarray]) -> pa.RecordBatch:
+    width = _width(owners)
+
+    def send() -> pa.RecordBatch:
         pairs, first, several = _shared(*np.concatenate(gathered, axis=1))
-        rows = list(_told(pairs[:, several]))
-        sent = pairs[:, first]
-        for owner, hashes, docs in _by(sent[0] % np.uint64(owners), *sent):
-            rows.append((int(owner), None, hashes.tobytes(), docs.tobytes()))
-        return pa.record_batch(_table(rows))
-
-    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, n = [], 0
-        for step in text_steps(batches):
-            _, row, _, _, hashes = _runs(step)
-            docs = step.column("doc_id").to_numpy()[row].view(np.uint64)
-            gathered.append(np.stack([hashes, docs]))
-            n += len(row)
-            if n > SENT_PAIRS:
-                yield send(gathered)
-                gathered, n = [], 0
-        if n:
-            yield send(gathered)
-
-    return announce
-
-
-def _answer(messages: pa.Table) -> pa.Table:
-    """Tell documents which of their hashes other tasks have as well."""
-    hashes, docs = (np.frombuffer(b"".join(messages.column(c).to_pylist()), np.uint64)
-                    for c in ("hashes", "docs"))
-    pairs, _, several = _shared(hashes, docs)
-    return pa.table(_table(list(_told(pairs[:, several]))))
+        rows = []
+        for owner, hashes, docs in _by(pairs[0, first] // width, *pairs[:, first]):
+            narrow = np.uint32 if docs.min() >= 0 and docs.max() < 1 << 32 else np.int64
+            rows.append({"owner": int(owner), "n": len(hashes), "docs": docs.astype(narrow).tobytes(),
+                         **dict(zip(("k", "quotients", "remainders"),
+                                    golomb_encode(hashes - owner * width)))})
+        rows += [{"owner": r["doc_id"] % owners, **r} for r in _told(pairs[:, several]).to_pylist()]
+        return pa.RecordBatch.from_pylist(rows, pa.schema(
+            [(c, pa.binary() if kind == "binary" else pa.int64())
+             for c, kind in map(str.split, MESSAGE.split(", "))]))
+
+    gathered, n = [], 0
+    for step in text_steps(batches):
+        _, row, _, _, hashes = _runs(step)
+        gathered.append(np.stack([hashes, step.column("doc_id").to_numpy()[row]]))
+        n += len(row)
+        if n > SENT_PAIRS:
+            yield send()
+            gathered, n = [], 0
+    if n:
+        yield send()
+
+
+def _answer(owners: int):
+    """An owner tells documents which of their hashes other tasks have as well."""
+    def answer(messages: pa.Table) -> pa.Table:
+        hashes, docs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        direct = pc.is_valid(messages.column("doc_id"))
+        for m in messages.filter(pc.invert(direct)).to_pylist():
+            hashes.append(golomb_decode(m["n"], m["k"], m["quotients"], m["remainders"])
+                          + m["owner"] * _width(owners))
+            docs.append(np.frombuffer(m["docs"], np.uint32 if len(m["docs"]) == 4 * m["n"] else np.int64)
+                        .astype(np.int64))
+        pairs, _, several = _shared(np.concatenate(hashes), np.concatenate(docs))
+        return pa.concat_tables([messages.filter(direct).select(["doc_id", "hashes"]),
+                                 pa.Table.from_batches([_told(pairs[:, several])])])
+
+    return answer
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces of text around the shared grams."""
     for step in text_steps(batches):
         joined, row, where, lengths, hashes = _runs(step)
-        known = [np.unique(np.frombuffer(b"".join(h), np.uint64)) for h in step.column("hashes").to_pylist()]
+        known = [np.unique(np.frombuffer(b"".join(h), np.int64)) for h in step.column("hashes").to_pylist()]
         bounds = np.searchsorted(row, np.arange(len(known) + 1))
         chosen = np.flatnonzero(np.concatenate(
             [np.isin(hashes[a:b], k) for a, b, k in zip(bounds, bounds[1:], known)]))
@@ -162,7 +181,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({
             "doc_id": step.column("doc_id").to_numpy()[row[chosen]],
             "start": where[chosen] - starts[row[chosen]], "n": lengths[chosen],
-            "gram": hashes[chosen].view(np.int64), "piece": pa.array(pieces, pa.binary())})
+            "gram": hashes[chosen], "piece": pa.array(pieces, pa.binary())})
 
 
 def first_documents(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
@@ -195,34 +214,66 @@ def first_documents(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return np.split(found[first], np.cumsum(windows)[:-1])
 
 
-def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the pieces of whole grams together, some hundred kilobytes at a time."""
-    def resolve(rows: list[tuple]) -> pa.RecordBatch:
-        grams, pieces, docs = zip(*rows)
+def _by_gram(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[bool, list[tuple]]]:
+    """Pieces of one gram after the other, and whether the gram is a crowded one.
+
+    The pieces of a crowded gram come in several parts.
+    """
+    rows, gram, crowded = [], None, False
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("gram", "piece", "first"))):
+            if row[0] != gram:
+                if rows:
+                    yield crowded, rows
+                rows, gram, crowded = [], row[0], False
+            rows.append(row)
+            if len(rows) > most:
+                crowded = True
+                yield crowded, rows
+                rows = []
+    if rows:
+        yield crowded, rows
+
+
+def _sort(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Sort the pieces of several grams together, some hundred kilobytes at a time."""
+    def resolve() -> pa.RecordBatch:
+        grams, pieces, docs = zip(*waiting)
         found = first_documents(list(pieces), np.array(docs))
         return pa.record_batch({
             "gram": pa.array(grams, pa.int64()), "piece": pa.array(pieces, pa.binary()),
             "firsts": pa.array([f[:1] if (f == f[0]).all() else f for f in found],
                                pa.list_(pa.int64()))})
 
-    rows, size = [], 0
-    for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("gram", "piece", "first"))):
-            if size > SORTED_BYTES and row[0] != rows[-1][0]:
-                yield resolve(rows)
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[1])
-    if rows:
-        yield resolve(rows)
+    waiting: list[tuple] = []
+    size = 0
+    for crowded, rows in _by_gram(batches, most):
+        if not crowded:
+            waiting += rows
+            size += sum(len(r[1]) for r in rows)
+        if size > SORTED_BYTES:
+            yield resolve()
+            waiting, size = [], 0
+    if waiting:
+        yield resolve()
+
+
+def _crowded(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    for crowded, rows in _by_gram(batches, most):
+        if crowded:
+            grams, pieces, docs = zip(*rows)
+            yield pa.record_batch({"gram": pa.array(grams, pa.int64()),
+                                   "piece": pa.array(pieces, pa.binary()),
+                                   "first": pa.array(docs, pa.int64())})
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for step in text_steps(batches):
         kept, spans, removed, sizes = [], [], [], []
-        for text, repeats in zip(step.column("text").to_pylist(), step.column("repeats").to_pylist()):
+        for text, repeats, copy in zip(*(step.column(c).to_pylist() for c in ("text", "repeats", "copy"))):
             data = text.encode()
             edge = np.zeros(len(data) + 1, np.int64)
+            edge[0] = bool(copy) and len(data) >= LENGTH
             for r in repeats or []:
                 flags = np.array(r["flags"], bool)
                 at = r["start"] + np.flatnonzero(np.repeat(flags, r["n"]) if len(flags) == 1 else flags)
@@ -240,7 +291,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED_PIECES) -> DataFrame:
     """Cut passages of 50 bytes or more that a document with a smaller doc_id has too.
 
     Takes doc_id and text from ``docs`` and returns, one row for each input
@@ -249,23 +300,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     as they came in, and repeats within one document stay.  A null text counts
     as empty.  A row without doc_id is left whole and is no source for others;
     rows that repeat a doc_id must have equal texts.  Other columns are
-    ignored.
+    ignored.  Grams with more than ``crowded`` distinct pieces are compared
+    window by window, in a grouping that no single task has to hold.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
+    # Equal texts enter the search once, as their smallest document.
+    digests = texts.where("doc_id IS NOT NULL").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    equal = (digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last"))
+    copies = (digests.join(equal, "digest").where("doc_id != first")
+              .select("doc_id", F.lit(True).alias("copy")))
+    originals = texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    messages = texts.where("doc_id IS NOT NULL").mapInArrow(_announce(owners), MESSAGE)
-    answers = messages.where("owner >= 0").groupBy("owner").applyInArrow(_answer, MESSAGE)
-    shared = (messages.where("owner < 0").union(answers).groupBy("doc_id")
-              .agg(F.collect_list("hashes").alias("hashes")))
-    pieces = texts.join(shared, "doc_id").mapInArrow(
+    shared = (originals.mapInArrow(partial(_announce, owners=owners), MESSAGE)
+              .groupBy("owner").applyInArrow(_answer(owners), "doc_id long, hashes binary")
+              .groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")))
+    pieces = originals.join(shared, "doc_id").mapInArrow(
         _cut, "doc_id long, start long, n long, gram long, piece binary")
-    distinct = pieces.groupBy("gram", "piece").agg(F.min("doc_id").alias("first"))
-    crowded = distinct.groupBy("gram").count().where(F.col("count") > CROWDED_PIECES).select("gram")
-    sorted_ = (distinct.join(crowded, "gram", "left_anti").repartition("gram")
-               .sortWithinPartitions("gram").mapInArrow(_sort, "gram long, piece binary, firsts array<long>"))
-    windows = (distinct.join(crowded, "gram", "left_semi")
+    distinct = (pieces.groupBy("gram", "piece").agg(F.min("doc_id").alias("first"))
+                .repartition("gram").sortWithinPartitions("gram"))
+    sorted_ = distinct.mapInArrow(partial(_sort, most=crowded), "gram long, piece binary, firsts array<long>")
+    windows = (distinct.mapInArrow(partial(_crowded, most=crowded), "gram long, piece binary, first long")
                .select("gram", "piece", "first", F.posexplode(F.transform(
                    F.sequence(F.lit(1), F.length("piece") - LENGTH + 1),
                    lambda i: F.substring("piece", i, F.lit(LENGTH)))).alias("at", "window")))
@@ -279,6 +336,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                .withColumn("flags", F.transform("firsts", lambda f: f < F.col("doc_id")))
                .where(F.exists("flags", lambda f: f))
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "flags")).alias("repeats")))
-    return texts.join(repeats, "doc_id", "left").mapInArrow(
+    return texts.join(repeats, "doc_id", "left").join(copies, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, kept binary, "
                  "spans array<struct<start:long,end:long>>")

@@ -6,7 +6,6 @@ import random
 
 import pytest
 
-from farebox.llm import repeated_passages
 from farebox.llm.repeated_passages import remove_repeats
 from farebox.llm.suffix_sorting import suffix_array
 
@@ -36,8 +35,7 @@ def by_every_window(rows):
 
 
 @pytest.mark.parametrize("crowded", [20_000, 2])
-def test_matches_search_for_every_window(spark, monkeypatch, crowded):
-    monkeypatch.setattr(repeated_passages, "CROWDED_PIECES", crowded)
+def test_matches_search_for_every_window(spark, crowded):
     r = random.Random(5)
     line = lambda n: "".join(r.choices("abcdé \0\1z\n", k=n))
     common = [line(r.randint(30, 90)) for _ in range(6)]
@@ -53,7 +51,7 @@ def test_matches_search_for_every_window(spark, monkeypatch, crowded):
     rows = [(i * 3, t) for i, t in enumerate(rows)]
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string")
     got = {x.doc_id: (x.n_bytes, x.n_removed, bytes(x.kept), len(x.spans))
-           for x in remove_repeats(df.repartition(5)).collect()}
+           for x in remove_repeats(df.repartition(5), crowded).collect()}
     assert got == by_every_window(rows)
 
 
