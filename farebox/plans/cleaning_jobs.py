@@ -30,9 +30,13 @@ CONFORM_COLUMNS_SQL = with_clean(f"SELECT {TRIP_COLS} FROM conformed")
 
 
 def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which canonical columns each raw export provides, and under what name."""
+    """Which canonical columns each raw export provides, and under what name.
+
+    Fails when an export lacks a column that the cleaning needs.
+    """
     rows = []
     for name, df in R.read_raw_exports(spark, data_dir):
+        R.check_required(name, df)
         rows.extend(R.schema_report(name, df))
     return spark.createDataFrame(
         rows, "table_name string, canonical_name string, source_name string, "

@@ -94,7 +94,7 @@ def new_trips_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     shuffled.
     """
     months = candidates.select("trip_year", "trip_month").distinct()
-    stored = stored.join(months, ["trip_year", "trip_month"], "left_semi")
+    stored = stored.join(F.broadcast(months), ["trip_year", "trip_month"], "left_semi")
     cond = None
     for c in CLEAN_COLUMNS:
         e = candidates[c].eqNullSafe(stored[c])
@@ -118,13 +118,12 @@ def merge_export(spark: SparkSession, export: tuple[str, DataFrame], payment_typ
     return W.table_row_counts(spark, database)
 
 
-def kpi_consistency(clean: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """Per KPI table: its summed trips against the clean row count.
+def kpi_consistency(clean: DataFrame, kpis: dict[str, DataFrame]) -> DataFrame:
+    """Per KPI table in ``kpis``: its summed trips against the clean row count.
 
     The three KPI sums and the clean count are four one-row aggregates; a
     window over those four rows places the clean count beside each sum.
     """
-    kpis = kpi_tables(clean, payment_types)
     rows = clean.agg(F.count(F.lit(1)).alias("n")).select(F.lit(None).cast("string").alias("table_name"), "n")
     for t in ("trips_per_hour", "revenue_summary", "payment_summary"):
         rows = rows.unionByName(

@@ -1,14 +1,16 @@
 """Jobs that keep the fact table and KPIs current from arriving trip files.
 
-All streaming jobs of one application over the same raw folder share one
-cleaning stream: the first call processes every file present, later calls
-resume from the checkpoint and only process files that arrived since.  The
-stream's outputs and checkpoint live in a folder on the shared storage the
-session names for checkpoints.
+All streaming jobs over the same raw folder share one cleaning stream: the
+first call processes every file present, later calls resume from the
+checkpoint and only process files that arrived since, also in a later
+application.  The stream's outputs and checkpoint live in a folder of their
+own below ``spark.farebox.streams``, or below the shared storage the session
+names for checkpoints where that is not set.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,28 @@ from farebox.plans.kpi_jobs import (PAYMENT_SUMMARY_SQL, REVENUE_SUMMARY_SQL,
                                     TOP_PICKUP_ZONES_SQL, TRIPS_PER_HOUR_SQL)
 from farebox.plans.cleaning_jobs import CLEAN_TRIPS_SQL, CLEANING_FUNNEL_SQL, REJECTED_TRIPS_SQL
 from farebox.sources.codes import read_payment_types
-from farebox.sources.raw import RAW_TABLES
-from farebox.sources.scratch import shared_scratch
+from farebox.sources.raw import RAW_TABLES, table_path
+from farebox.sources.scratch import scratch_root, shared_scratch
 from farebox.streaming import trips as S
 
 _LOCK = threading.Lock()
-_SINKS: dict[tuple[str, str], S.CleaningSink] = {}
+
+
+def raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.raw_streams(spark, {t: table_path(data_dir, t) for t in RAW_TABLES})
+
+
+def stream_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the stream over ``data_dir`` keeps its state, the same in every application."""
+    root = spark.conf.get("spark.farebox.streams", None) or f"{scratch_root(spark)}/farebox-streams"
+    return f"{root.rstrip('/')}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def cleaning_stream_sink(spark: SparkSession, data_dir: str) -> S.CleaningSink:
     """Bring the folder's cleaning stream up to date and return its sink."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    sink = S.CleaningSink(stream_root(spark, data_dir))
     with _LOCK:
-        sink = _SINKS.get(key)
-        if sink is None:
-            sink = S.CleaningSink(shared_scratch(spark, "stream"))
-            _SINKS[key] = sink
-        stream = None
-        for table in RAW_TABLES:
-            s = S.raw_stream(spark, data_dir, table)
-            stream = s if stream is None else stream.unionByName(s)
-        S.start_cleaning(stream, sink).awaitTermination()
+        S.start_cleaning(raw_stream(spark, data_dir), sink).awaitTermination()
     return sink
 
 
@@ -102,11 +105,7 @@ def streaming_hourly_window_counts(spark: SparkSession, data_dir: str,
                                    delay: str = "2 hours") -> DataFrame:
     """Event-time hourly pickups per zone, each closed hour emitted once."""
     root = shared_scratch(spark, "hourly-windows")
-    stream = None
-    for table in RAW_TABLES:
-        s = S.raw_stream(spark, data_dir, table)
-        stream = s if stream is None else stream.unionByName(s)
-    q = (S.hourly_window_counts(stream, delay).writeStream.outputMode("append")
+    q = (S.hourly_window_counts(raw_stream(spark, data_dir), delay).writeStream.outputMode("append")
          .format("parquet").option("path", f"{root}/counts")
          .option("checkpointLocation", f"{root}/_checkpoint")
          .trigger(availableNow=True).start())

@@ -6,6 +6,8 @@ jobs never overwrite one another's tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,9 +131,17 @@ SELECT trip_year, trip_month, count(*) AS total_rows, {sql_exact_sum('total_amou
 FROM clean GROUP BY ALL""")
 
 
-def kpi_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that KPI trip counts add up to the clean trip count."""
-    return RF.kpi_consistency(load_clean_trips(spark, data_dir), read_payment_types(spark, data_dir))
+def stored_consistency(spark: SparkSession, database: str) -> DataFrame:
+    """Check that the stored KPI tables add up to the stored clean trips."""
+    stored = {t: W.read_table_or_empty(spark, database, t) for t in W.WAREHOUSE_TABLES}
+    return RF.kpi_consistency(stored[W.FACT_TABLE], stored)
+
+
+def kpi_consistency_check(spark: SparkSession, data_dir: str,
+                          database: str = "trip_check") -> DataFrame:
+    """Refresh the warehouse and check its stored KPI tables before they are published."""
+    warehouse_refresh(spark, data_dir, database)
+    return stored_consistency(spark, database)
 
 
 KPI_CONSISTENCY_CHECK_SQL = with_kpis("""
@@ -166,17 +176,12 @@ def dashboard_reports(spark: SparkSession, data_dir: str,
                       database: str = "trip_dashboard") -> DataFrame:
     """Refresh the warehouse, then build every dashboard dataset from stored KPIs.
 
-    Returns one row per report dataset with its row count.
+    Returns every row of every dataset: the dataset's name, and the row as JSON.
     """
     warehouse_refresh(spark, data_dir, database)
-    reports = dashboard_datasets(spark, database)
-    parts = [df.agg(F.count(F.lit(1)).alias("total_rows"))
-             .select(F.lit(name).alias("report_name"), "total_rows")
-             for name, df in reports.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName,
+                  [df.select(F.lit(name).alias("report_name"), F.to_json(F.struct("*")).alias("row"))
+                   for name, df in dashboard_datasets(spark, database).items()])
 
 
 def refresh_from_files(spark: SparkSession, exports: dict[str, list[str]], payment_types: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from farebox.operators.cleaning import CLEAN_COLUMNS
 from farebox.sources.raw import CANONICAL_COLUMNS, spark_type
+from farebox.sources.scratch import path_exists
 
 FACT_TABLE = "taxi_trips_clean"
 KPI_TABLES = ("trips_per_hour", "revenue_summary", "top_pickup_zones", "payment_summary")
@@ -64,9 +65,10 @@ def declare_tables(spark: SparkSession, database: str) -> None:
     ensure_database(spark, database)
     for table, cols in DECLARED_COLUMNS.items():
         body = ", ".join(f"`{n}` {t.upper()}" for n, t in cols)
-        where = table_location(spark, database, table).replace("'", "\\'")
+        where = leftover_location(spark, database, table)
+        place = " LOCATION '" + where.replace("'", "\\'") + "'" if where else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({body}) "
-                  f"USING parquet OPTIONS ('compression' 'snappy') LOCATION '{where}'")
+                  f"USING parquet OPTIONS ('compression' 'snappy'){place}")
 
 
 def list_databases(spark: SparkSession) -> DataFrame:
@@ -76,7 +78,7 @@ def list_databases(spark: SparkSession) -> DataFrame:
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """Names of the tables in the warehouse database."""
-    return spark.sql(f"SHOW TABLES IN `{database}`").select("tableName")
+    return spark.sql(f"SHOW TABLES IN `{database}`").where("NOT isTemporary").select("tableName")
 
 
 def to_declared(df: DataFrame, table: str) -> DataFrame:
@@ -85,27 +87,40 @@ def to_declared(df: DataFrame, table: str) -> DataFrame:
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str:
-    """Storage folder of a warehouse table: ``<database location>/<table>``.
-
-    Tables are registered with this explicit location, so a session whose
-    catalog no longer lists a table (an in-memory catalog after a restart)
-    re-registers it over the same folder instead of failing on leftovers.
-    """
+    """Storage folder of a warehouse table: ``<database location>/<table>``."""
     root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     return f"{root}/{table}"
 
 
+def leftover_location(spark: SparkSession, database: str, table: str) -> str | None:
+    """The table's folder, if it holds files that the catalog does not manage.
+
+    Tables are managed, so dropping one removes its rows.  Only a session
+    whose catalog has forgotten a stored table (an in-memory catalog after a
+    restart) finds such a folder, and registers the table over it.
+    """
+    if table_exists(spark, database, table):
+        details = spark.catalog.getTable(f"{database}.{table}")
+        return None if details.tableType == "MANAGED" else table_location(spark, database, table)
+    where = table_location(spark, database, table)
+    return where if path_exists(spark, where) else None
+
+
+def _writer(df: DataFrame, database: str, table: str, mode: str):
+    writer = df.write.format("parquet").option("compression", "snappy").mode(mode)
+    where = leftover_location(df.sparkSession, database, table)
+    return writer.option("path", where) if where else writer
+
+
 def replace_table(df: DataFrame, database: str, table: str,
                   partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite a warehouse table with ``df`` (declared columns, Snappy Parquet)."""
-    spark = df.sparkSession
     data = to_declared(df, table) if table in DECLARED_COLUMNS else df
     if partition_by:
         # Rows of one partition value arrive together within each task, so a
         # task keeps one open file at a time instead of one per partition.
         data = data.sortWithinPartitions(*partition_by)
-    writer = (data.write.format("parquet").option("compression", "snappy").mode("overwrite")
-              .option("path", table_location(spark, database, table)))
+    writer = _writer(data, database, table, "overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(database, table))
@@ -113,11 +128,8 @@ def replace_table(df: DataFrame, database: str, table: str,
 
 def append_table(df: DataFrame, database: str, table: str) -> None:
     """Append rows to a warehouse table, creating it when absent."""
-    spark = df.sparkSession
     data = to_declared(df, table) if table in DECLARED_COLUMNS else df
-    (data.write.format("parquet").option("compression", "snappy").mode("append")
-     .option("path", table_location(spark, database, table))
-     .saveAsTable(qualified(database, table)))
+    _writer(data, database, table, "append").saveAsTable(qualified(database, table))
 
 
 def replace_partitions(df: DataFrame, database: str, table: str) -> None:

@@ -24,6 +24,7 @@ how files were split into batches or in which order they arrived.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,42 +37,34 @@ from farebox.operators import cleaning as C
 from farebox.operators.kpis import rank_order
 from farebox.plans.refresh import new_trips_only
 from farebox.sources.codes import attach_label
-from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, conform, read_table
+from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, conform
+from farebox.sources.scratch import path_exists
 
+# Spark skips files that are this much older than the newest one it has read.
+ANY_AGE_DAYS = 36_500
 BATCH = "batch_id"
 OUTPUTS = ("facts", "quarantine", "funnel", "kpi_trips_per_hour", "kpi_revenue_summary",
            "kpi_pickup_zones", "kpi_payment_summary")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+def trip_stream(spark: SparkSession, table: str, path: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A conformed file stream of one raw export, stored as one file or as a folder.
 
-def raw_stream(spark: SparkSession, data_dir: str, table: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one raw export stored as ``<table>.parquet`` in ``data_dir``."""
-    schema = read_table(spark, data_dir, table).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}.parquet"))
+    Files of any name and any age count as new until they have been read.
+    """
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFileAge", f"{ANY_AGE_DAYS}d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(data_dir), table, keep_presence=True, tag_source=True)
+    return conform(reader.parquet(path), table, keep_presence=True, tag_source=True)
 
 
 def raw_streams(spark: SparkSession, sources: dict[str, str],
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Union of conformed file streams, one per (table name -> folder)."""
-    out = None
-    for table, folder in sources.items():
-        schema = spark.read.parquet(folder).schema
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        s = conform(reader.parquet(folder), table, keep_presence=True, tag_source=True)
-        out = s if out is None else out.unionByName(s)
-    return out
+    """Union of conformed file streams, one per (table name -> file or folder)."""
+    streams = [trip_stream(spark, *source, max_files_per_trigger) for source in sources.items()]
+    return reduce(DataFrame.unionByName, streams)
 
 
 @dataclass

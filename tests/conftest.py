@@ -22,11 +22,10 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse"))
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+               .config("spark.checkpoint.dir", f"{scratch}/checkpoints"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
 
 

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from farebox.operators import cleaning as C
 from farebox.operators import kpis as K
+from farebox.plans import streaming_jobs
+from farebox.plans.cleaning_jobs import clean_trips
 from farebox.sources.codes import read_payment_types
-from farebox.sources.raw import conform_all, read_raw_exports
+from farebox.sources.raw import conform_all, read_raw_exports, read_table
 from farebox.streaming import trips as S
 from tests.sql_compare import normalized
 
@@ -66,14 +71,33 @@ def test_restart_and_replay_give_the_batch_result(spark, small_dir, scratch_dir)
         normalized(C.cleaning_funnel(conformed).collect())
 
     # Replaying the last batch (as after a crash before its commit) changes nothing.
-    batches = spark.read.parquet(sink.path("funnel")).agg(F.max("batch_id")).collect()[0][0]
-    last = spark.read.parquet(f"{scratch_dir}/watch/trip_records")
-    replay = conform_all([("trip_records", last)], keep_presence=True, tag_source=True)
+    batch_id = spark.read.parquet(sink.path("funnel")).agg(F.max("batch_id")).collect()[0][0]
+    rows = spark.read.parquet(f"{scratch_dir}/watch/trip_records")
     before = normalized(S.stored_facts(spark, sink).collect())
-    S.process_batch(replay.limit(0), batches + 1, sink)
+    replay = conform_all([("trip_records", rows)], keep_presence=True, tag_source=True)
+    S.process_batch(replay, batch_id + 1, sink)
+    S.process_batch(replay, batch_id + 1, sink)
     assert normalized(S.stored_facts(spark, sink).collect()) == before
 
 
+def test_jobs_read_folders_late_old_files_and_resume(spark, small_dir, scratch_dir):
+    for t in ("trip_records", "trip_records_text", "payment_types"):
+        read_table(spark, small_dir, t).repartition(3).write.parquet(f"{scratch_dir}/{t}.parquet")
+    folder = Path(scratch_dir) / "trip_records.parquet"
+    parts = sorted(folder.glob("*.parquet"))
+    late = parts[0].rename(Path(scratch_dir) / "late")
+    first = streaming_jobs.streaming_clean_trips(spark, scratch_dir).count()
+    os.utime(late, (time.time() - 40 * 86_400,) * 2)
+    late.rename(folder / "of any name.parquet")
+    after = streaming_jobs.streaming_clean_trips(spark, scratch_dir)
+    assert 0 < first < after.count()
+    assert normalized(after.collect()) == normalized(clean_trips(spark, small_dir).collect())
+    sink = S.CleaningSink(streaming_jobs.stream_root(spark, scratch_dir))
+    batches = spark.read.parquet(sink.path("funnel")).select("batch_id").distinct().count()
+    streaming_jobs.streaming_clean_trips(spark, scratch_dir)
+    assert spark.read.parquet(sink.path("funnel")).select("batch_id").distinct().count() == batches
+
+
 def test_hourly_windows_drop_rows_behind_the_watermark(spark, scratch_dir):
     # Made-up trips: two in hour 10, then one far later moving the watermark,
     # then a late trip for hour 10 that must be dropped.
