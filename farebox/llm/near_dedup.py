@@ -30,7 +30,7 @@ from farebox.sources.scratch import Scratch
 CIRCLE = 1 << 20
 BANDS, ROWS = 40, 6
 # Set members that one block of a group holds.
-BLOCK_MEMBERS = 500_000
+BLOCK_MEMBERS = 200_000
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
