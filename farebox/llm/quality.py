@@ -4,14 +4,15 @@ Several simple rules vote on each text: good, bad, or no opinion.  None is
 right on its own.  Expectation-maximisation estimates how accurate each rule
 is from how often the rules agree, without any true labels, and gives each
 voting pattern a probability of being good.  A linear scorer over hashed
-character shapes then learns from those probabilities, so that it also judges
-texts on which few rules have an opinion.
+character shapes and the votes then learns from those probabilities, so that it
+also judges texts on which few rules have an opinion.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,21 @@ DIMENSIONS = 1024
 # Texts that the linear scorer is fitted on, on average.
 SAMPLE_TEXTS = 8_000
 KEEP_FROM = 0.5
+# Texts around this many characters or fewer are judged less by their shapes.
+SHORT = 50
 
 # Rules over one text's measures: bad from the first bound on, good up to the second.
-SYMBOLS_PER_WORD = (0.8, 0.35)
+SYMBOLS_PER_WORD = (0.4, 0.25)
 DOUBLED_SYMBOLS_PER_WORD = (0.15, 0.02)
 UPPER_CASE_SHARE = (0.4, 0.15)
 REPEATED_LINE_SHARE = (0.3, 0.05)
 DIGIT_SHARE = (0.3, 0.1)
 UNENDED_LINE_SHARE = (0.9, 0.3)
-RULES = 6
+LONE_SYMBOL_SHARE = (0.2, 0.03)
+STUTTER_SHARE = (0.2, 0.05)
+RULES = 8
+# Shares of fewer words than this say nothing.
+LEAST_WORDS = 10
 
 _CLASSES: list[np.ndarray] = []
 
@@ -63,21 +70,27 @@ def votes(texts: list[str | None]) -> np.ndarray:
     """One row for each text with the opinion of each rule."""
     codes, kind, starts = _codes(texts)
     count = lambda mask: np.add.reduceat(mask.astype(np.int64), starts)
-    words = np.maximum(1, count((kind[:-1] != 0) & (kind[1:] == 0)) if len(texts) == 1 else count(
-        np.append((kind[:-1] != 0) & (kind[1:] == 0), False)))
+    words = np.maximum(1, count(np.append((kind[:-1] != 0) & (kind[1:] == 0), False)))
     letters = np.maximum(1, count((kind == 1) | (kind == 2)))
     doubled = np.append((codes[:-1] == codes[1:]) & (kind[:-1] == 4), False)
+    lone = np.zeros(len(codes), bool)
+    lone[1:-1] = (kind[:-2] == 0) & (kind[1:-1] == 4) & (kind[2:] == 0)
+    stutter = np.array([sum(map(eq, w, w[1:])) for w in ((t or "").split() for t in texts)])
     lines = [[x for x in (t or "").split("\n") if x.strip()] for t in texts]
     n_lines = np.array([max(1, len(x)) for x in lines])
     repeated = np.array([len(x) - len(set(x)) for x in lines])
     unended = np.array([sum(x.rstrip()[-1:] not in ".!?:;\"')" for x in own) for own in lines])
-    return np.stack([
+    opinions = np.stack([
         _opinion(count(kind == 4) / words, SYMBOLS_PER_WORD),
         _opinion(count(doubled) / words, DOUBLED_SYMBOLS_PER_WORD),
         _opinion(count(kind == 2) / letters, UPPER_CASE_SHARE),
         _opinion(repeated / n_lines, REPEATED_LINE_SHARE),
         _opinion(count(kind == 3) / (letters + count(kind == 3)), DIGIT_SHARE),
-        _opinion(unended / n_lines, UNENDED_LINE_SHARE)], axis=1)
+        _opinion(unended / n_lines, UNENDED_LINE_SHARE),
+        _opinion(count(lone) / words, LONE_SYMBOL_SHARE),
+        _opinion(stutter / words, STUTTER_SHARE)], axis=1)
+    opinions[words < LEAST_WORDS] = ABSTAIN
+    return opinions
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, steps: int = 200
@@ -121,11 +134,17 @@ def shapes(texts: list[str | None]) -> np.ndarray:
     same = row[:-2] == row[2:]
     counts = np.bincount((row[:-2] + (triple >> shift))[same],
                          minlength=len(texts) * DIMENSIONS).reshape(len(texts), DIMENSIONS)
-    out = np.sqrt(counts / lengths[:, None])
+    out = np.sqrt(counts / (lengths[:, None] + SHORT))
     out[:, 0] = 1
     return out.astype(np.float32)
 
 
+def features(texts: list[str | None]) -> np.ndarray:
+    """Shapes of each text, and which rules hold it for bad or for good."""
+    opinions = votes(texts)
+    return np.hstack([shapes(texts), opinions == BAD, opinions == GOOD]).astype(np.float32)
+
+
 def fit_scorer(points: np.ndarray, good: np.ndarray, steps: int = 300) -> np.ndarray:
     """Weights of a logistic regression on probabilities, by accelerated gradient steps."""
     weights = ahead = np.zeros(points.shape[1], np.float32)
@@ -151,7 +170,7 @@ def _fit(good: dict[int, float]):
         points, target = [], []
         for step in text_steps(rows.sort_by("doc_id").to_batches()):
             texts = step.column("text").to_pylist()
-            points.append(shapes(texts))
+            points.append(features(texts))
             target += [good[p] for p in (votes(texts) @ 3 ** np.arange(RULES)).tolist()]
         weights = fit_scorer(np.concatenate(points), np.array(target, np.float32))
         return pa.table({"weights": pa.array([weights.tolist()], pa.list_(pa.float32()))})
@@ -162,7 +181,7 @@ def _fit(good: dict[int, float]):
 def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for step in text_steps(batches):
         texts = step.column("text").to_pylist()
-        quality = 1 / (1 + np.exp(-(shapes(texts) @ weights).astype(float)))
+        quality = 1 / (1 + np.exp(-(features(texts) @ weights).astype(float)))
         quality[[not (t or "").strip() for t in texts]] = 0.0
         yield pa.record_batch({"doc_id": step.column("doc_id"), "quality": quality,
                                "kept": quality >= KEEP_FROM})
@@ -183,7 +202,7 @@ def score_quality(docs: DataFrame, scratch: Scratch, sample_texts: int = SAMPLE_
     counted = (texts.mapInArrow(_vote, f"doc_id {kind}, pattern long")
                .groupBy("pattern").count().orderBy("pattern").collect())
     if not counted:
-        return texts.mapInArrow(partial(_score, weights=np.zeros(DIMENSIONS)),
+        return texts.mapInArrow(partial(_score, weights=np.zeros(DIMENSIONS + 2 * RULES)),
                                 f"doc_id {kind}, quality double, kept boolean")
     numbers, counts = np.array([(r["pattern"], r["count"]) for r in counted]).T
     patterns = numbers[:, None] // 3 ** np.arange(RULES) % 3
