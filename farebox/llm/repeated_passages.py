@@ -4,9 +4,10 @@ Two documents share a passage of 50 bytes only if they share the 20-byte gram
 with the smallest hash in it.  So documents first exchange those hashes, and
 text without a shared one is never looked at again.  The other text is cut
 into pieces, one for each such gram, that hold all 50-byte windows around it.
-Equal windows always meet under the same gram.  There the distinct pieces are
-sorted by their suffixes; equal windows lie side by side in that order, and
-each learns the smallest document that has it.
+Equal windows always meet under the same gram.  There the distinct pieces that
+have a window in common with another one, judged by hashes, are sorted by their
+suffixes; equal windows lie side by side in that order, and each learns the
+smallest document that has it.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from farebox.llm.suffix_sorting import suffix_array
 
 LENGTH, GRAM = 50, 20
 HASH_BITS = 48
+# Where the words of eight bytes start that cover a window.
+WINDOW_WORDS = (*range(0, LENGTH - 8, 8), LENGTH - 8)
 # Most windows in one piece.
 PIECE = LENGTH - GRAM + 1
 # Pairs of hash and document that a task gathers before it sends them.
 SENT_PAIRS = 4_000_000
-# Bytes that are sorted together, unless one gram alone has more.
+# Bytes that are looked at together, unless one gram alone has more.
 SORTED_BYTES = 400_000
 # Distinct pieces under one gram from which on its windows are compared singly.
 CROWDED_PIECES = 20_000
@@ -184,6 +187,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "gram": hashes[chosen], "piece": pa.array(pieces, pa.binary())})
 
 
+def meeting(pieces: list[bytes]) -> np.ndarray:
+    """Which pieces may have a window that another one has too; never misses one."""
+    sizes = np.array([len(p) for p in pieces])
+    words = _words(np.frombuffer(b"".join(pieces), np.uint8))
+    piece = np.repeat(np.arange(len(pieces)), sizes - LENGTH + 1)
+    at = np.arange(len(piece)) + piece * (LENGTH - 1)
+    hashes = np.zeros(len(at), np.uint64)
+    for part in WINDOW_WORDS:
+        hashes = (hashes ^ words[at + part]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    order = np.argsort(hashes, kind="stable")
+    hashes, piece = hashes[order], piece[order]
+    pairs = np.flatnonzero((hashes[1:] == hashes[:-1]) & (piece[1:] != piece[:-1]))
+    found = np.zeros(len(pieces), bool)
+    found[piece[pairs]] = found[piece[pairs + 1]] = True
+    return found
+
+
 def first_documents(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     """For each window of each piece, the smallest document that has it."""
     # 0 ends the text and 1 each piece; no window reaches across them.
@@ -204,7 +225,7 @@ def first_documents(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     order = order[owner[order] >= 0]
     words = _words(np.append(text, np.zeros(8, np.uint8)))
     same = np.ones(len(order) - 1, bool)
-    for at in (0, 8, 16, 24, 32, 40, LENGTH - 8):
+    for at in WINDOW_WORDS:
         own = words[order + at]
         same &= own[1:] == own[:-1]
     groups = np.flatnonzero(np.append(True, ~same))
@@ -236,10 +257,18 @@ def _by_gram(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[boo
 
 
 def _sort(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Sort the pieces of several grams together, some hundred kilobytes at a time."""
+    """Resolve the pieces of several grams together, some hundred kilobytes at a time.
+
+    A piece that has no window in common with another one keeps its own document.
+    """
     def resolve() -> pa.RecordBatch:
         grams, pieces, docs = zip(*waiting)
-        found = first_documents(list(pieces), np.array(docs))
+        docs = np.array(docs)
+        found = np.split(docs, np.arange(1, len(docs)))
+        close = np.flatnonzero(meeting(pieces))
+        if len(close):
+            for i, own in zip(close, first_documents([pieces[i] for i in close], docs[close])):
+                found[i] = own
         return pa.record_batch({
             "gram": pa.array(grams, pa.int64()), "piece": pa.array(pieces, pa.binary()),
             "firsts": pa.array([f[:1] if (f == f[0]).all() else f for f in found],
@@ -304,15 +333,17 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED_PIECES) -> DataFrame:
     window by window, in a grouping that no single task has to hold.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    # All joins of the texts start alike, so that Spark shuffles them once.
+    texts = rows.where("doc_id IS NOT NULL")
     # Equal texts enter the search once, as their smallest document.
-    digests = texts.where("doc_id IS NOT NULL").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     equal = (digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last"))
     copies = (digests.join(equal, "digest").where("doc_id != first")
               .select("doc_id", F.lit(True).alias("copy")))
-    originals = texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    originals = texts.join(copies, "doc_id", "left_anti")
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = (originals.mapInArrow(partial(_announce, owners=owners), MESSAGE)
               .groupBy("owner").applyInArrow(_answer(owners), "doc_id long, hashes binary")
@@ -336,6 +367,10 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED_PIECES) -> DataFrame:
                .withColumn("flags", F.transform("firsts", lambda f: f < F.col("doc_id")))
                .where(F.exists("flags", lambda f: f))
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "flags")).alias("repeats")))
-    return texts.join(repeats, "doc_id", "left").join(copies, "doc_id", "left").mapInArrow(
+    unnamed = rows.where("doc_id IS NULL").select(
+        "*", F.lit(None).cast(repeats.schema["repeats"].dataType).alias("repeats"),
+        F.lit(None).cast("boolean").alias("copy"))
+    # A union renames columns of its first part, which would make its shuffle another one.
+    return unnamed.union(texts.join(repeats, "doc_id", "left").join(copies, "doc_id", "left")).mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, kept binary, "
                  "spans array<struct<start:long,end:long>>")
