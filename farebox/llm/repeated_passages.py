@@ -4,6 +4,7 @@ Two documents share a passage of 50 bytes only if they share the 20-byte gram
 with the smallest hash in it.  So documents first exchange those hashes, and
 text without a shared one is never looked at again.  The other text is cut
 into pieces, one for each such gram, that hold all 50-byte windows around it.
+Pieces are known by a hash; one document is asked for the text of each.
 Equal windows always meet under the same gram.  There the distinct pieces that
 have a window in common with another one, judged by hashes, are sorted by their
 suffixes; equal windows lie side by side in that order, and each learns the
@@ -20,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from farebox.llm.corpus import text_steps
 from farebox.llm.exact_dedup import golomb_decode, golomb_encode
@@ -171,20 +173,43 @@ def _answer(owners: int):
     return answer
 
 
+def _around(step: pa.RecordBatch, grams: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Each text's pieces around its given grams: row, start, windows, gram, mark, and the pieces.
+
+    The mark is a hash of the piece.
+    """
+    joined, row, where, lengths, hashes = _runs(step)
+    bounds = np.searchsorted(row, np.arange(len(grams) + 1))
+    chosen = np.flatnonzero(np.concatenate(
+        [np.isin(hashes[a:b], g) for a, b, g in zip(bounds, bounds[1:], grams)]))
+    row, where, lengths, hashes = row[chosen], where[chosen], lengths[chosen], hashes[chosen]
+    pieces = np.empty(len(chosen), object)
+    pieces[:] = [joined[a:a + n + LENGTH - 1] for a, n in zip(where.tolist(), lengths.tolist())]
+    marks = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(pieces)).view(np.int64)
+    starts = np.cumsum([0, *(len(t.encode()) for t in step.column("text").to_pylist())])
+    return row, where - starts[row], lengths, hashes, marks, pieces
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces of text around the shared grams."""
+    """Where the pieces around the shared grams are, without their text."""
+    for step in text_steps(batches):
+        grams = [np.frombuffer(b"".join(h), np.int64) for h in step.column("hashes").to_pylist()]
+        row, start, lengths, hashes, marks, _ = _around(step, grams)
+        yield pa.record_batch({"doc_id": step.column("doc_id").to_numpy()[row], "start": start,
+                               "n": lengths, "gram": hashes, "mark": marks})
+
+
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of the pieces that each document is asked for, once each."""
     for step in text_steps(batches):
-        joined, row, where, lengths, hashes = _runs(step)
-        known = [np.unique(np.frombuffer(b"".join(h), np.int64)) for h in step.column("hashes").to_pylist()]
-        bounds = np.searchsorted(row, np.arange(len(known) + 1))
-        chosen = np.flatnonzero(np.concatenate(
-            [np.isin(hashes[a:b], k) for a, b, k in zip(bounds, bounds[1:], known)]))
-        starts = np.cumsum([0, *(len(t.encode()) for t in step.column("text").to_pylist())])
-        pieces = [joined[a:a + n + LENGTH - 1] for a, n in zip(where[chosen].tolist(), lengths[chosen].tolist())]
+        asked = [np.array([(a["gram"], a["mark"]) for a in own]) for own in step.column("asked").to_pylist()]
+        row, _, _, hashes, marks, pieces = _around(step, [a[:, 0] for a in asked])
+        wanted = {(i, *a) for i, own in enumerate(asked) for a in own.tolist()}
+        at = {key: i for i, key in enumerate(zip(row.tolist(), hashes.tolist(), marks.tolist()))}
+        at = np.array([i for key, i in at.items() if key in wanted], int)
         yield pa.record_batch({
-            "doc_id": step.column("doc_id").to_numpy()[row[chosen]],
-            "start": where[chosen] - starts[row[chosen]], "n": lengths[chosen],
-            "gram": hashes[chosen], "piece": pa.array(pieces, pa.binary())})
+            "gram": hashes[at], "mark": marks[at], "piece": pa.array(pieces[at], pa.binary()),
+            "first": step.column("doc_id").to_numpy()[row[at]]})
 
 
 def meeting(pieces: list[bytes]) -> np.ndarray:
@@ -242,7 +267,7 @@ def _by_gram(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[boo
     """
     rows, gram, crowded = [], None, False
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("gram", "piece", "first"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("gram", "mark", "piece", "first"))):
             if row[0] != gram:
                 if rows:
                     yield crowded, rows
@@ -262,7 +287,7 @@ def _sort(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
     A piece that has no window in common with another one keeps its own document.
     """
     def resolve() -> pa.RecordBatch:
-        grams, pieces, docs = zip(*waiting)
+        grams, marks, pieces, docs = zip(*waiting)
         docs = np.array(docs)
         found = np.split(docs, np.arange(1, len(docs)))
         close = np.flatnonzero(meeting(pieces))
@@ -270,7 +295,7 @@ def _sort(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
             for i, own in zip(close, first_documents([pieces[i] for i in close], docs[close])):
                 found[i] = own
         return pa.record_batch({
-            "gram": pa.array(grams, pa.int64()), "piece": pa.array(pieces, pa.binary()),
+            "gram": pa.array(grams, pa.int64()), "mark": pa.array(marks, pa.int64()),
             "firsts": pa.array([f[:1] if (f == f[0]).all() else f for f in found],
                                pa.list_(pa.int64()))})
 
@@ -279,7 +304,7 @@ def _sort(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
     for crowded, rows in _by_gram(batches, most):
         if not crowded:
             waiting += rows
-            size += sum(len(r[1]) for r in rows)
+            size += sum(len(r[2]) for r in rows)
         if size > SORTED_BYTES:
             yield resolve()
             waiting, size = [], 0
@@ -290,8 +315,9 @@ def _sort(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBat
 def _crowded(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     for crowded, rows in _by_gram(batches, most):
         if crowded:
-            grams, pieces, docs = zip(*rows)
+            grams, marks, pieces, docs = zip(*rows)
             yield pa.record_batch({"gram": pa.array(grams, pa.int64()),
+                                   "mark": pa.array(marks, pa.int64()),
                                    "piece": pa.array(pieces, pa.binary()),
                                    "first": pa.array(docs, pa.int64())})
 
@@ -349,21 +375,29 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED_PIECES) -> DataFrame:
               .groupBy("owner").applyInArrow(_answer(owners), "doc_id long, hashes binary")
               .groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")))
     pieces = originals.join(shared, "doc_id").mapInArrow(
-        _cut, "doc_id long, start long, n long, gram long, piece binary")
-    distinct = (pieces.groupBy("gram", "piece").agg(F.min("doc_id").alias("first"))
-                .repartition("gram").sortWithinPartitions("gram"))
-    sorted_ = distinct.mapInArrow(partial(_sort, most=crowded), "gram long, piece binary, firsts array<long>")
-    windows = (distinct.mapInArrow(partial(_crowded, most=crowded), "gram long, piece binary, first long")
-               .select("gram", "piece", "first", F.posexplode(F.transform(
+        _cut, "doc_id long, start long, n long, gram long, mark long")
+    distinct = pieces.groupBy("gram", "mark").agg(F.min("doc_id").alias("first"))
+    # Under a gram with one distinct piece, all windows belong to that piece's first document.
+    various = (distinct.groupBy("gram").agg(F.min("mark").alias("least"), F.max("mark").alias("most"))
+               .where("least < most"))
+    asked = (distinct.join(various, "gram", "left_semi").groupBy(F.col("first").alias("doc_id"))
+             .agg(F.collect_list(F.struct("gram", "mark")).alias("asked")))
+    fetched = (originals.join(asked, "doc_id")
+               .mapInArrow(_fetch, "gram long, mark long, piece binary, first long")
+               .repartition("gram").sortWithinPartitions("gram"))
+    sorted_ = fetched.mapInArrow(partial(_sort, most=crowded), "gram long, mark long, firsts array<long>")
+    windows = (fetched.mapInArrow(partial(_crowded, most=crowded),
+                                  "gram long, mark long, piece binary, first long")
+               .select("gram", "mark", "first", F.posexplode(F.transform(
                    F.sequence(F.lit(1), F.length("piece") - LENGTH + 1),
                    lambda i: F.substring("piece", i, F.lit(LENGTH)))).alias("at", "window")))
     smallest = windows.groupBy("window").agg(F.min("first").alias("smallest"))
-    singly = (windows.join(smallest, "window").groupBy("gram", "piece")
+    singly = (windows.join(smallest, "window").groupBy("gram", "mark")
               .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "smallest"))),
                                lambda w: w["smallest"]).alias("firsts")))
-    found = sorted_.union(singly).select("gram", F.xxhash64("piece").alias("mark"), "firsts")
-    repeats = (pieces.select("doc_id", "start", "n", "gram", F.xxhash64("piece").alias("mark"))
-               .join(found, ["gram", "mark"])
+    found = (distinct.join(sorted_.union(singly), ["gram", "mark"], "left")
+             .select("gram", "mark", F.coalesce("firsts", F.array("first")).alias("firsts")))
+    repeats = (pieces.join(found, ["gram", "mark"])
                .withColumn("flags", F.transform("firsts", lambda f: f < F.col("doc_id")))
                .where(F.exists("flags", lambda f: f))
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "flags")).alias("repeats")))
