@@ -50,6 +50,17 @@ def epoch_seconds(ts: Column) -> Column:
     return (ts - F.expr(_EPOCH_NTZ)).cast("bigint")
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock time that is not before it."""
+    fraction = F.date_part(F.lit("SECOND"), ts) % 1
+    return epoch_seconds(ts) * 1_000_000 + (fraction * 1_000_000).cast("bigint")
+
+
+def after_epoch_hours(hours: Column) -> Column:
+    """Wall-clock time that many hours after 1970-01-01."""
+    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(hours=hours.cast("int"))
+
+
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, each cut to whole seconds first."""
     return epoch_seconds(end) - epoch_seconds(start)

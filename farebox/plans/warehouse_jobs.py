@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.money import exact_sum
+from farebox.operators import analytics as A
 from farebox.operators import cleaning as C
 from farebox.operators import kpis as K
 from farebox.operators import reports as RP
@@ -131,6 +132,51 @@ SELECT trip_year, trip_month, count(*) AS total_rows, {sql_exact_sum('total_amou
 FROM clean GROUP BY ALL""")
 
 
+# Standing analytics tables, by what computes them from clean trips.
+ANALYTICS_TABLES = {
+    "zone_hour_demand": A.zone_hour_demand,
+    "origin_destination_matrix": A.origin_destination_matrix,
+    "zone_daily_pickups": A.zone_daily_pickups,
+    "weekday_hour_profile": A.weekday_hour_profile,
+    "vendor_daily_volume": A.vendor_daily_volume,
+    "revenue_by_zone": A.revenue_by_zone,
+}
+
+
+def refresh_analytics(spark: SparkSession, database: str = "trip_warehouse") -> DataFrame:
+    """Replace the analytics tables from the trips stored in ``database``.
+
+    Only the stored fact table is read, never the raw exports; it is an error
+    if that table is missing.
+    """
+    facts = spark.table(W.qualified(database, W.FACT_TABLE))
+    for table, compute in ANALYTICS_TABLES.items():
+        W.replace_table(compute(facts), database, table)
+    return reduce(DataFrame.unionByName, [
+        spark.table(W.qualified(database, t))
+        .agg(F.count(F.lit(1)).alias("total_rows"),
+             F.coalesce(F.sum("total_trips"), F.lit(0)).cast("bigint").alias("total_trips"))
+        .select(F.lit(t).alias("table_name"), "total_rows", "total_trips") for t in ANALYTICS_TABLES])
+
+
+def analytics_refresh(spark: SparkSession, data_dir: str, database: str = "trip_analytics") -> DataFrame:
+    """Refresh the warehouse, then build the analytics tables from its stored trips."""
+    warehouse_refresh(spark, data_dir, database)
+    return refresh_analytics(spark, database)
+
+
+ANALYTICS_REFRESH_SQL = with_clean(" UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS total_rows, CAST(sum(n) AS BIGINT) AS total_trips "
+    f"FROM (SELECT count(*) AS n FROM clean GROUP BY {keys})"
+    for table, keys in {
+        "zone_hour_demand": "pickup_location_id, trip_hour",
+        "origin_destination_matrix": "pickup_location_id, dropoff_location_id",
+        "zone_daily_pickups": "pickup_location_id, CAST(pickup_datetime AS DATE)",
+        "weekday_hour_profile": "isodow(pickup_datetime), trip_hour",
+        "vendor_daily_volume": "vendor_id, CAST(pickup_datetime AS DATE)",
+        "revenue_by_zone": "pickup_location_id"}.items()))
+
+
 def stored_consistency(spark: SparkSession, database: str) -> DataFrame:
     """Check that the stored KPI tables add up to the stored clean trips."""
     stored = {t: W.read_table_or_empty(spark, database, t) for t in W.WAREHOUSE_TABLES}

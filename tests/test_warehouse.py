@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farebox.plans import cleaning_jobs, warehouse_jobs
@@ -102,3 +103,16 @@ def test_catalog_lists_the_warehouse(spark, small_dir):
     W.declare_tables(spark, "wh_catalog")
     assert "wh_catalog" in {r.database_name for r in W.list_databases(spark).collect()}
     assert {r.tableName for r in W.list_tables(spark, "wh_catalog").collect()} >= set(W.WAREHOUSE_TABLES)
+
+
+def test_analytics_follow_the_stored_trips_alone(spark, small_dir):
+    warehouse_jobs.analytics_refresh(spark, small_dir, "analytics_test")
+    facts = spark.table(W.qualified("analytics_test", W.FACT_TABLE))
+    kept = facts.where("trip_hour < 12").collect()
+    W.replace_table(spark.createDataFrame(kept, facts.schema), "analytics_test", W.FACT_TABLE)
+    for _ in range(2):
+        rows = warehouse_jobs.refresh_analytics(spark, "analytics_test").collect()
+        assert [r.total_trips for r in rows] == [len(kept)] * 6
+    W.drop_table(spark, "analytics_test", W.FACT_TABLE)
+    with pytest.raises(AnalysisException):
+        warehouse_jobs.refresh_analytics(spark, "analytics_test")
