@@ -1,7 +1,9 @@
 """Find licence notices by known sentences and ordered rules.
 
 Texts are cut into sentences, and each sentence is reduced to lower-case words.
-Sentences that licences are made of have identifiers; all others drop out.
+Sentences that licences are made of have identifiers; all others drop out.  A
+known sentence may run over several cuts, since abbreviations, semicolons and
+wrapped lines look like sentence ends too.
 What is left of a text is a short sequence of identifiers, which ordered rules
 turn into licences.  A rule uses up the identifiers it matched, so a licence
 that adds a sentence to another one stands before it.  Only column functions
@@ -52,6 +54,8 @@ SENTENCES = {
     "gnu general public license as published by the free software foundation either version 2 of "
     "the license or at your option any later version": "gpl2later",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2",
+    # A "v." that starts a wrapped line is dropped like a list number.
+    "this source code form is subject to the terms of the mozilla public license 2 0": "mpl2",
     "licensed under cc by 4 0": "ccby4",
     "licensed under cc by sa 4 0": "ccbysa4",
     "licensed under cc by nc 4 0": "ccbync4",
@@ -88,6 +92,13 @@ SENTENCE_END = r"[.!?;](?=\s|$)|:[ \t]*\n|\n(?=\s*\n|[\s#*/;-]*\p{Lu})"
 LIST_NUMBER = r"(?m)^[ \t#*/;-]*\(?(\d|[a-z])[.)][ \t]+"
 
 
+def _whole_sentences(sentences: dict[str, str]) -> str:
+    """Pattern of any known sentence from one cut to another, whatever cuts lie inside."""
+    longest_first = sorted(sentences, key=len, reverse=True)
+    known = "|".join(s.replace(" ", r"[ \x01]++") for s in longest_first)
+    return rf"(?:^|\x01) *(?:{known}) *(?=\x01|$)"
+
+
 def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
                   rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
     """Find licences in every row of ``docs`` (doc_id, text, ...).
@@ -100,8 +111,8 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
     ids = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
     marked = F.regexp_replace(F.regexp_replace("text", LIST_NUMBER, ""), SENTENCE_END, "\u0001")
     words = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}\u0001]+", " ")
-    known = F.filter(F.transform(F.split(words, "\u0001"), lambda s: F.trim(s)),
-                     lambda s: s.isin(list(sentences)))
+    known = F.transform(F.regexp_extract_all(words, F.lit(_whole_sentences(sentences)), F.lit(0)),
+                        lambda s: F.trim(F.regexp_replace(s, r"[ \x01]+", " ")))
     found = docs.select("doc_id", F.coalesce(
         F.transform(known, lambda s: ids[s]), F.array().cast("array<string>")).alias("sentence_ids"))
     # Each identifier is wrapped in bars, and a used-up sequence leaves a gap.

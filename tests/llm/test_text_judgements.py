@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from pyspark.sql import functions as F
 
 from farebox.llm import jobs
 from farebox.llm.corpus import table
-from farebox.llm.licences import scan_licences
+from farebox.llm.licences import RULES, scan_licences
 from farebox.llm.url_rules import Rule, judge_urls
 
 
@@ -46,6 +48,57 @@ def test_licences(spark):
                    4: ["GPL-3.0-only", "All-Rights-Reserved"], 5: ["BSD-2-Clause"], 6: []}
 
 
+GRANT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+         "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+         "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+         "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+         "subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be "
+         "included in all copies or substantial portions of the Software.")
+BSD_2 = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+         "that the following conditions are met:\n\n1. Redistributions of source code must retain the above "
+         "copyright notice, this list of conditions and the following disclaimer.\n\n2. Redistributions in binary "
+         "form must reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+         "the documentation and/or other materials provided with the distribution.")
+GPL = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU General "
+       "Public License as published by the Free Software Foundation{} either version {} of the License, or (at your "
+       "option) any later version.")
+CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+# The standard notice of each rule, in the order of the rules.
+NOTICES = [
+    ("BSD-3-Clause", BSD_2 + "\n\n3. Neither the name of the copyright holder nor the names of its contributors may "
+     "be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", BSD_2), ("MIT", GRANT), ("MIT", "This project is licensed under the MIT License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+     "in compliance with the License. You may obtain a copy of the License at\n\n"
+     "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("GPL-3.0-or-later", GPL.format(":", ",", 3)),
+    ("GPL-3.0-only", "This program is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-or-later", GPL.format(";", ";", 2)),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+     "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("CC-BY-4.0", CC.format("")), ("CC-BY-SA-4.0", CC.format("-ShareAlike")),
+    ("CC-BY-NC-4.0", CC.format("-NonCommercial")), ("All-Rights-Reserved", "All rights reserved."),
+]
+
+
+def test_every_rule_finds_its_standard_notice_however_it_is_wrapped(spark):
+    assert [name for name, _ in NOTICES] == [name for name, _ in RULES]
+    rows = []
+    for n, (_, notice) in enumerate(NOTICES):
+        for width in (0, *range(40, 81)):
+            lines = [line for part in notice.split("\n\n")
+                     for line in (*(textwrap.wrap(part, width) if width else [part]), "")]
+            rows.append((n, "int x;\n\n" + "\n".join(f" * {line}" if width % 2 else line for line in lines)))
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        name, rule = RULES[row.doc_id]
+        assert (row.licences, row.sentence_ids) == ([name], list(rule))
+
+
 def test_longest_url_rule_wins(spark):
     urls = {"http://a.net/x": ("net/", "block"), "https://m.Example.NET/en/1?q=/de/": ("example.net/en/", "allow"),
             "http://badexample.com/de/": (None, "allow"), "http://example.com/de/#x": ("example.com/de/", "block"),
