@@ -20,33 +20,57 @@ from farebox.llm.sentence_pieces import encode_documents
 from farebox.sources.scratch import Scratch
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among ``chosen``."""
-    return docs.join(chosen.select(F.col("doc_id").alias("_chosen")),
-                     F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with _row, a hash of the whole row: doc_id may be missing or repeat."""
+    return docs.withColumn("_row", F.xxhash64(
+        *(x for c in docs.columns for x in (F.col(c), F.col(c).isNull()))))
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """``docs`` with _row in place of doc_id, for operators that decide by doc_id."""
+    return _numbered(docs).drop("doc_id").withColumnRenamed("_row", "doc_id")
+
+
+def _one_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose _row is among ``chosen``, equal rows once."""
+    return (_numbered(docs).dropDuplicates(["_row"]).join(chosen.select("_row"), "_row", "left_semi")
+            .select(*docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or far from every labelled language."""
     model = fit_languages(docs, Scratch(spark, "languages"))
-    return _only(docs, identify_languages(docs, model).where("NOT rejected"))
+    known = identify_languages(_judged(docs), model).where("NOT rejected")
+    return (_numbered(docs).join(known.select(F.col("doc_id").alias("_row")), "_row", "left_semi")
+            .select(*docs.columns))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with the same text."""
-    return _only(docs, exact_copies(docs, Scratch(spark, "exact-copies")).where("kept"))
+    # The largest doc_id stays; rows that share it are told apart by their hash.
+    named = _numbered(docs).select(F.struct("doc_id", "_row").alias("doc_id"), "text")
+    kept = exact_copies(named, Scratch(spark, "exact-copies")).where("kept")
+    return _one_each(docs, kept.select("doc_id._row"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with nearly the same text."""
-    return _only(docs, near_duplicates(docs, Scratch(spark, "near-duplicates")).where("kept"))
+    groups = near_duplicates(_judged(docs), Scratch(spark, "near-duplicates"))
+    # The smallest doc_id stays, and a document without one only if no other has one.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id")
+            .join(_numbered(docs).select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min(order)["_row"].alias("_row")))
+    return _one_each(docs, kept)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_chosen"), "copies")
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_chosen")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    # Equal rows are drawn one by one; together they enter as often as all of them were drawn.
+    copies = (mix_sources(_judged(docs)).groupBy(F.col("doc_id").alias("_row"))
+              .agg(F.sum("copies").alias("_copies")).where("_copies > 0"))
+    return (_numbered(docs).dropDuplicates(["_row"]).join(copies, "_row")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
             .select(*docs.columns))
 
 
