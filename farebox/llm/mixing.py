@@ -3,8 +3,8 @@
 Each source gets a budget of words.  Whole passes over the source come first;
 what then remains of the budget is a subset-sum problem over document
 lengths.  Documents are counted by exact length, and a bounded knapsack over
-those counts picks how many documents of each length to take.  Which ones are
-taken is drawn by a seeded hash, so reruns agree.
+those counts corrects a seeded draw of how many documents of each length to
+take.  Which ones are taken is drawn by a seeded hash, so reruns agree.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_PASSES = 3
-# Words of a budget that are left to the exact search.
+# Words of a budget that the exact search may place anew.
 EXACT_WORDS = 20_000
 # Hash ranges that a length's documents are ranked in.
 RANGES = 4096
@@ -49,30 +49,54 @@ def source_targets(sizes: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
         "source", "source_size", F.least(limit, F.col("weight") * F.col("settled")).alias("target"))
 
 
-def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def _drawn(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
+    """A seeded draw with the same expected share of every length, at most ``budget`` in sum.
+
+    Each length rounds its share up or down by chance.  What that adds or
+    leaves changes the share of the shorter lengths, so the sum stays close.
+    """
+    rng = np.random.default_rng(seed % (1 << 64))
+    # Of 16 neighbouring lengths, about the right number round up.
+    spread = rng.permuted(np.tile(np.arange(16), (len(lengths) // 16 + 1, 1)), axis=1)
+    chance = ((spread + rng.random(spread.shape)) / 16).ravel()
+    taken = np.zeros(len(lengths), np.int64)
+    left, total = budget, int((lengths * counts).sum())
+    for i, up in zip(np.argsort(-lengths, kind="stable"), chance):
+        size, n = int(lengths[i]), int(counts[i])
+        taken[i] = min(n, int(n * min(1.0, left / max(total, 1)) + up), left // size)
+        left -= int(taken[i]) * size
+        total -= n * size
+    return taken
+
+
+def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
     """How many documents of each length to take so that their sum nears ``budget``.
 
-    Most of the budget is filled with the same share of every length.  The
-    rest goes through a bounded knapsack whose reachable sums are the bits of
-    an integer; the reachable sum closest to the budget is taken.  The search
-    starts with the shortest documents, so it ends soon and the integers stay
+    A seeded draw fills the budget with the same share of every length.  Some
+    of its shortest documents then go back into a bounded knapsack whose
+    reachable sums are the bits of an integer; the reachable sum closest to
+    the budget is taken.  The search tries the drawn documents first and then
+    the shortest others, so it changes few of them, and the integers stay
     short even when some documents are very long.
     """
-    total = int((lengths * counts).sum())
-    if budget <= 0 or total == 0:
+    if budget <= 0 or not (lengths * counts).sum():
         return np.zeros_like(counts)
-    share = max(0, budget - EXACT_WORDS) / total
-    taken = np.minimum(counts, np.floor(counts * share)).astype(np.int64)
+    taken = _drawn(lengths, counts, budget, seed)
+    order = np.argsort(lengths, kind="stable")
+    back, words = np.zeros_like(taken), 0
+    for i in order:
+        if words >= EXACT_WORDS:
+            break
+        back[i] = min(int(taken[i]), -((words - EXACT_WORDS) // int(lengths[i])))
+        words += int(back[i] * lengths[i])
+    others = counts - taken
+    taken = taken - back
     left = budget - int((lengths * taken).sum())
-    order = np.argsort(-lengths, kind="stable")
-    for i in order:  # rounding down may leave more than the search covers
-        more = min(int(counts[i] - taken[i]), max(0, left - EXACT_WORDS) // int(lengths[i]))
-        taken[i] += more
-        left -= more * int(lengths[i])
     span = left + int(lengths.max())
     mask, sums, steps = (1 << (span + 1)) - 1, 1, []
-    for i in order[::-1]:
-        size, free, pack = int(lengths[i]), min(int(counts[i] - taken[i]), span // int(lengths[i])), 1
+    for i, free in [(i, int(n[i])) for n in (back, others) for i in order]:
+        size, pack = int(lengths[i]), 1
+        free = min(free, span // size)
         while free > 0:
             pack = min(pack, free)
             reached = (sums | sums << size * pack) & mask
@@ -93,7 +117,7 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     return taken
 
 
-def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(rows: pd.DataFrame, seed: int) -> pd.DataFrame:
     rows = rows.sort_values("size", ignore_index=True)
     source_size = int(rows["source_size"].iloc[0])
     target = round(float(rows["target"].iloc[0]))
@@ -102,7 +126,7 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     more = np.zeros(len(rows), np.int64)
     if some.any():
         more[some] = fit_lengths(rows["size"].to_numpy()[some], rows["n"].to_numpy()[some],
-                                 target - passes * source_size)
+                                 target - passes * source_size, seed)
     return rows.assign(passes=passes, more=more)[
         ["source", "size", "source_size", "target", "passes", "more"]]
 
@@ -129,7 +153,7 @@ def mix_sources(docs: DataFrame, max_passes: int = MAX_PASSES, seed: int = 0) ->
     kind = docs.schema["source"].dataType.simpleString()
     plan = (_join(lengths, targets, ["source"])
             .groupBy("source").applyInPandas(
-                _fit_source, f"source {kind}, size long, source_size long, target double, "
+                lambda rows: _fit_source(rows, seed), f"source {kind}, size long, source_size long, target double, "
                              "passes long, more long"))
     earlier = (Window.partitionBy("source", "size").orderBy("range")
                .rowsBetween(Window.unboundedPreceding, -1))

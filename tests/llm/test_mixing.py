@@ -47,6 +47,19 @@ def test_large_budget_is_met_exactly():
     assert int((taken * lengths).sum()) == 4_321_987
 
 
+def test_all_lengths_have_the_same_share():
+    r = np.random.default_rng(3)
+    lengths = np.sort(r.choice(np.arange(20, 900), 360, replace=False))
+    counts = r.integers(1, 3, 360)
+    budget = int((lengths * counts).sum() * 0.53)
+    draws = [fit_lengths(lengths, counts, budget, seed) for seed in range(40)]
+    assert all(int((d * lengths).sum()) == budget for d in draws)
+    for part in np.array_split(np.arange(360), 6):
+        shares = [d[part].sum() / counts[part].sum() for d in draws]
+        assert abs(np.mean(shares) - 0.53) < 0.04, shares
+    assert len({d.tobytes() for d in draws}) == 40
+
+
 def test_mix_meets_targets_and_repeats(spark):
     r = random.Random(4)
     words = lambda n: " \t".join(["w"] * n)
