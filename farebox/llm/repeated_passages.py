@@ -368,7 +368,7 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED_PIECES) -> DataFrame:
     equal = (digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last"))
     copies = (digests.join(equal, "digest").where("doc_id != first")
-              .select("doc_id", F.lit(True).alias("copy")))
+              .select("doc_id").distinct().withColumn("copy", F.lit(True)))
     originals = texts.join(copies, "doc_id", "left_anti")
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = (originals.mapInArrow(partial(_announce, owners=owners), MESSAGE)

@@ -59,3 +59,10 @@ def test_missing_id_and_empty_table(spark):
     df = spark.createDataFrame([(None, "z" * 60), (4, "z" * 60)], "doc_id long, text string")
     assert sorted(x.n_removed for x in remove_repeats(df).collect()) == [0, 0]
     assert remove_repeats(df.limit(0)).collect() == []
+
+
+def test_repeated_rows_come_back_once_each(spark):
+    text = " ".join(f"word{i}" for i in range(20))
+    df = spark.createDataFrame([(1, text), (2, text), (2, text), (2, text)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_removed) for r in remove_repeats(df).collect())
+    assert got == [(1, 0)] + [(2, len(text))] * 3
