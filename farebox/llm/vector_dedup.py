@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -74,7 +74,9 @@ def fit_index(sample: np.ndarray, cosine: float, recall: float = TARGET_RECALL)
     needs in order to visit the cell of that neighbour.
     """
     cut = sample.shape[1] // 2
-    books = _codebook(sample[:, :cut], CODES), _codebook(sample[:, cut:], CODES)
+    # With few vectors for each code, codes would be the vectors themselves; all share one cell then.
+    codes = CODES if len(sample) > 8 * CODES else 1
+    books = _codebook(sample[:, :cut], codes), _codebook(sample[:, cut:], codes)
     away = np.random.default_rng(6).standard_normal(sample.shape)
     away -= (away * sample).sum(axis=1, keepdims=True) * sample
     length = np.linalg.norm(away, axis=1, keepdims=True)
@@ -140,40 +142,14 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
                                "to": ids[group[place[there]]]})
 
 
-def near_vectors(vectors: DataFrame, scratch: Scratch, cosine: float = 0.95,
-                 recall: float = TARGET_RECALL) -> DataFrame:
-    """Group the rows of ``vectors`` (vec_id, embedding, ...) by cosine similarity.
-
-    Returns vec_id, n_links, component_id and kept, one row for each input
-    row.  Vectors are linked when their cosine, in double precision, is at
-    least ``cosine``; n_links counts the other vectors linked directly, copies
-    included.  component_id is the smallest vec_id reachable over links,
-    itself included, and that vector is kept.  A found link is always right;
-    about ``recall`` of all links are found, and more of the closer ones.
-
-    Vectors that are null, zero, hold null or non-finite components, or have
-    another length than most are linked with nothing.  Equal vectors are
-    searched for once, whatever their number.  Rows without vec_id are
-    returned without links; other columns are ignored.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    length = (rows.where("vec_id IS NOT NULL AND size(embedding) > 0").groupBy(F.size("embedding").alias("length"))
-              .count().orderBy(F.desc("count"), "length").first())
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
-                      & (F.abs(x) < float("inf")))
-    usable = F.coalesce(F.col("vec_id").isNotNull() & (F.size("embedding") == (length or [0])[0])
-                        & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    distinct = scratch.store(rows.where(usable).groupBy("embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
+def _linked(distinct: DataFrame, scratch: Scratch, cosine: float, recall: float) -> DataFrame:
+    """Component and number of links of each of the ``distinct`` vectors, all of one length."""
     total = distinct.count()
     draw = F.shiftrightunsigned(F.xxhash64("vec_id", F.lit("sample")), 11) / float(1 << 53)
     sample = distinct.orderBy("vec_id") if total <= SAMPLE_VECTORS else (
         distinct.where(draw < SAMPLE_VECTORS / total).orderBy("vec_id"))
-    if not total:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                           F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     index = fit_index(unit_rows(sample.select("embedding").toArrow()), cosine, recall)
-    kind = vectors.schema["embedding"].dataType.simpleString()
+    kind = distinct.schema["embedding"].dataType.simpleString()
     placed = scratch.store(distinct.mapInArrow(
         partial(_place, index=index),
         f"embedding {kind}, vec_id long, copies long, cell long, visits array<long>"))
@@ -200,10 +176,41 @@ def near_vectors(vectors: DataFrame, scratch: Scratch, cosine: float = 0.95,
                           .where("n > 0"))
     groups = connected_components(found.select("vec_id", "to"), scratch)
     links = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
-    classes = (distinct.join(links, "vec_id", "left")
-               .join(groups, F.col("vec_id") == F.col("node"), "left")
-               .select(F.col("embedding").alias("_same"), F.coalesce("component", "vec_id").alias("_to"),
-                       (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("_n")))
+    return (distinct.join(links, "vec_id", "left")
+            .join(groups, F.col("vec_id") == F.col("node"), "left")
+            .select(F.col("embedding").alias("_same"), F.coalesce("component", "vec_id").alias("_to"),
+                    (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("_n")))
+
+
+def near_vectors(vectors: DataFrame, scratch: Scratch, cosine: float = 0.95,
+                 recall: float = TARGET_RECALL) -> DataFrame:
+    """Group the rows of ``vectors`` (vec_id, embedding, ...) by cosine similarity.
+
+    Returns vec_id, n_links, component_id and kept, one row for each input
+    row.  Vectors are linked when their cosine, in double precision, is at
+    least ``cosine``; n_links counts the other vectors linked directly, copies
+    included.  component_id is the smallest vec_id reachable over links,
+    itself included, and that vector is kept.  A found link is always right;
+    about ``recall`` of all links are found, and more of the closer ones.
+
+    Vectors that are null, zero, or hold null or non-finite components are
+    linked with nothing, and others only with vectors of the same length.
+    Equal vectors are searched for once, whatever their number.  Rows without
+    vec_id are returned without links; other columns are ignored.
+    """
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
+                      & (F.abs(x) < float("inf")))
+    usable = F.coalesce(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
+                        & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    distinct = scratch.store(rows.where(usable).groupBy("embedding").agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
+    lengths = sorted(r[0] for r in distinct.select(F.size("embedding")).distinct().collect())
+    if not lengths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                           F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    classes = reduce(DataFrame.union, [
+        _linked(distinct.where(F.size("embedding") == n), scratch, cosine, recall) for n in lengths])
     component = F.coalesce("_to", "vec_id")
     return (rows.join(classes, usable & (F.col("embedding") == F.col("_same")), "left")
             .select("vec_id", F.coalesce("_n", F.lit(0)).alias("n_links"),

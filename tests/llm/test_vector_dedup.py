@@ -40,3 +40,11 @@ def test_no_usable_vectors(spark):
     df = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [tuple(x) for x in near_vectors(df, Scratch(spark, "test")).collect()] == [(1, 0, 1, True)]
     assert near_vectors(df.limit(0), Scratch(spark, "test")).collect() == []
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [1.0, 0.01, 0.0]),
+            (4, [0.5, 0.5]), (5, [0.5, 0.5]), (6, [0.5, 0.51]), (7, [-1.0, 0.5])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(df, Scratch(spark, "lengths")).collect()}
+    assert got == {1: (1, 1), 2: (0, 2), 3: (1, 1), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
