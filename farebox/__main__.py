@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     jobs = available_jobs()
     if args.command == "list":
         for name in sorted(jobs):
-            print(f"{name:40s} {(jobs[name].__doc__ or '').strip().splitlines()[0]}")
+            print(f"{name:40s} {(jobs[name].__doc__ or '').strip().partition(chr(10))[0]}")
         return
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m farebox list'")

@@ -26,7 +26,7 @@ from farebox.streaming import trips as S
 _LOCK = threading.Lock()
 
 
-def raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.raw_streams(spark, {t: table_path(data_dir, t) for t in RAW_TABLES})
 
 
@@ -40,7 +40,7 @@ def cleaning_stream_sink(spark: SparkSession, data_dir: str) -> S.CleaningSink:
     """Bring the folder's cleaning stream up to date and return its sink."""
     sink = S.CleaningSink(stream_root(spark, data_dir))
     with _LOCK:
-        S.start_cleaning(raw_stream(spark, data_dir), sink).awaitTermination()
+        S.start_cleaning(_raw_stream(spark, data_dir), sink).awaitTermination()
     return sink
 
 
@@ -105,7 +105,7 @@ def streaming_hourly_window_counts(spark: SparkSession, data_dir: str,
                                    delay: str = "2 hours") -> DataFrame:
     """Event-time hourly pickups per zone, each closed hour emitted once."""
     root = shared_scratch(spark, "hourly-windows")
-    q = (S.hourly_window_counts(raw_stream(spark, data_dir), delay).writeStream.outputMode("append")
+    q = (S.hourly_window_counts(_raw_stream(spark, data_dir), delay).writeStream.outputMode("append")
          .format("parquet").option("path", f"{root}/counts")
          .option("checkpointLocation", f"{root}/_checkpoint")
          .trigger(availableNow=True).start())

@@ -58,6 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one stored file; globs and folders do not."""
+    fs, target = _file_system(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
+
+
 class Scratch:
     """Written intermediate tables of one job, dropped when no longer read."""
 

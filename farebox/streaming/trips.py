@@ -38,7 +38,7 @@ from farebox.operators.kpis import rank_order
 from farebox.plans.refresh import new_trips_only
 from farebox.sources.codes import attach_label
 from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, conform
-from farebox.sources.scratch import path_exists
+from farebox.sources.scratch import is_file, path_exists
 
 # Spark skips files that are this much older than the newest one it has read.
 ANY_AGE_DAYS = 36_500
@@ -55,6 +55,10 @@ def trip_stream(spark: SparkSession, table: str, path: str,
     """
     reader = (spark.readStream.schema(spark.read.parquet(path).schema)
               .option("maxFileAge", f"{ANY_AGE_DAYS}d"))
+    if is_file(spark, path):
+        # Streams read folders; one file is its folder, narrowed to the file's name.
+        path, name = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return conform(reader.parquet(path), table, keep_presence=True, tag_source=True)
