@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.membership import possibly_among
 from farebox.sources.scratch import Scratch
 
 FINGERPRINT_BITS = 56
@@ -117,8 +118,9 @@ def exact_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
                                     "quotients binary, remainders binary")
                .groupBy("owner").applyInArrow(_bitmaps, "owner long, sender long, n long, bits binary"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    suspects = (senders.cogroup(answers.groupBy("sender"))
-                .applyInArrow(_suspects, f"doc_id {kind}").distinct())
+    suspects = scratch.store(senders.cogroup(answers.groupBy("sender"))
+                             .applyInArrow(_suspects, f"doc_id {kind}").distinct())
+    texts = possibly_among(texts, suspects)
     same = texts["doc_id"].eqNullSafe(suspects["doc_id"])
     # Grouped by the text itself: only equal bytes fall together.
     groups = (texts.join(suspects, same, "left_semi").groupBy("text")

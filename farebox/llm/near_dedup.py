@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from farebox.llm.corpus import grouped, text_steps
+from farebox.llm.membership import possibly_among
 from farebox.operators.components import connected_components, linked
 from farebox.sources.scratch import Scratch
 
@@ -176,7 +177,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, words: int = 5,
                       F.when(F.col("own") == F.col("other"), 2)
                       .otherwise((F.col("own") > F.col("other")).cast("int")).alias("side")))
     keys = ["group", "block_a", "block_b"]
-    links = (placed.join(texts, "doc_id").repartition(*keys).sortWithinPartitions(*keys)
+    links = (placed.join(possibly_among(texts, sized), "doc_id").repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(partial(_compare, words=words, percent=percent), "a long, b long"))
     component = (first.join(connected_components(links, scratch), F.col("doc_id") == F.col("node"),
                             "left")

@@ -59,3 +59,16 @@ def test_empty_table(spark, odd_dir, scratch_dir):
         stage(spark, docs, odd_dir).write.parquet(f"{scratch_dir}/{name}")
         docs = spark.read.parquet(f"{scratch_dir}/{name}")
         assert docs.count() == 0
+
+
+def test_columns_of_any_name_and_type_stay(spark, scratch_dir):
+    text = " ".join(f"word{chr(97 + n % 26)}" for n in range(40))
+    rows = [(i, f"{text} {'x' * i}", "en", "web", 9, "keep-me", {"a": i}, 7, None) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                       "number string, row map<string,int>, copies int, content binary")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        stage(spark, docs, "").write.parquet(f"{scratch_dir}/{name}")
+        docs = spark.read.parquet(f"{scratch_dir}/{name}")
+        for r in docs.collect():
+            assert tuple(r) == rows[r.doc_id]
+    assert docs.count() > 0
