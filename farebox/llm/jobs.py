@@ -90,7 +90,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
-    return remove_repeats(table(spark, data_dir, "documents")).select(
+    return remove_repeats(table(spark, data_dir, "documents"), Scratch(spark, "passages")).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
 

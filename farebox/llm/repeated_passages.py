@@ -5,10 +5,9 @@ with the smallest hash in it.  So documents first exchange those hashes, and
 text without a shared one is never looked at again.  The other text is cut
 into pieces, one for each such gram, that hold all 50-byte windows around it.
 Pieces are known by a hash; one document is asked for the text of each.
-Equal windows always meet under the same gram.  There the distinct pieces that
-have a window in common with another one, judged by hashes, are sorted by their
-suffixes; equal windows lie side by side in that order, and each learns the
-smallest document that has it.
+Equal windows always meet under the same gram.  There the parts of distinct
+pieces that others may have too are sorted by their suffixes; equal windows lie
+side by side in that order, and each learns the smallest document that has it.
 """
 
 from __future__ import annotations
@@ -25,7 +24,9 @@ from xxhash import xxh3_64_intdigest
 
 from farebox.llm.corpus import text_steps
 from farebox.llm.exact_dedup import golomb_decode, golomb_encode
+from farebox.llm.membership import possibly_among, surely_not_among
 from farebox.llm.suffix_sorting import suffix_array
+from farebox.sources.scratch import Scratch
 
 LENGTH, GRAM = 50, 20
 HASH_BITS = 48
@@ -37,6 +38,9 @@ PIECE = LENGTH - GRAM + 1
 SENT_PAIRS = 4_000_000
 # Bytes that are looked at together, unless one gram alone has more.
 SORTED_BYTES = 400_000
+# Text, in bytes, whose hashes one owner gathers.
+BYTES_PER_OWNER = 20_000_000
+SPANS = "array<struct<start:long,end:long>>"
 # Distinct pieces under one gram from which on its windows are compared singly.
 CROWDED_PIECES = 20_000
 
@@ -212,11 +216,15 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "first": step.column("doc_id").to_numpy()[row[at]]})
 
 
-def meeting(pieces: list[bytes]) -> np.ndarray:
-    """Which pieces may have a window that another one has too; never misses one."""
+def common_parts(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece, the windows from the first to the last that another one may have too.
+
+    Returns where they start and end (both 0 without any), and never misses one.
+    """
     sizes = np.array([len(p) for p in pieces])
     words = _words(np.frombuffer(b"".join(pieces), np.uint8))
     piece = np.repeat(np.arange(len(pieces)), sizes - LENGTH + 1)
+    starts = np.cumsum(sizes) - sizes
     at = np.arange(len(piece)) + piece * (LENGTH - 1)
     hashes = np.zeros(len(at), np.uint64)
     for part in WINDOW_WORDS:
@@ -224,10 +232,15 @@ def meeting(pieces: list[bytes]) -> np.ndarray:
         hashes ^= hashes >> np.uint64(32)
     order = np.argsort(hashes, kind="stable")
     hashes, piece = hashes[order], piece[order]
-    pairs = np.flatnonzero((hashes[1:] == hashes[:-1]) & (piece[1:] != piece[:-1]))
-    found = np.zeros(len(pieces), bool)
-    found[piece[pairs]] = found[piece[pairs + 1]] = True
-    return found
+    groups = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    # The order is stable, so the pieces of a group ascend.
+    last = np.append(groups[1:], len(hashes)) - 1
+    shared = np.repeat(piece[groups] != piece[last], last - groups + 1)
+    piece, window = piece[shared], (at[order] - starts[piece])[shared]
+    first, end = np.full(len(pieces), PIECE), np.zeros(len(pieces), np.int64)
+    np.minimum.at(first, piece, window)
+    np.maximum.at(end, piece, window + 1)
+    return np.where(end > 0, first, 0), end
 
 
 def first_documents(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
@@ -284,16 +297,22 @@ def _by_gram(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[boo
 def _sort(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Resolve the pieces of several grams together, some hundred kilobytes at a time.
 
-    A piece that has no window in common with another one keeps its own document.
+    Windows that no other piece has keep their own document.
     """
     def resolve() -> pa.RecordBatch:
         grams, marks, pieces, docs = zip(*waiting)
-        docs = np.array(docs)
-        found = np.split(docs, np.arange(1, len(docs)))
-        close = np.flatnonzero(meeting(pieces))
-        if len(close):
-            for i, own in zip(close, first_documents([pieces[i] for i in close], docs[close])):
-                found[i] = own
+        found = [np.full(len(p) - LENGTH + 1, doc) for p, doc in zip(pieces, docs)]
+        starts, ends = common_parts(pieces)
+        close = np.flatnonzero(ends)
+        # What surrounds a common passage is cut off here, and what remains is often the same.
+        parts = [pieces[i][starts[i]:ends[i] + LENGTH - 1] for i in close]
+        first: dict[bytes, int] = {}
+        for part, i in zip(parts, close):
+            first[part] = min(docs[i], first.get(part, docs[i]))
+        if first:
+            own = dict(zip(first, first_documents(list(first), np.array(list(first.values())))))
+            for part, i in zip(parts, close):
+                found[i][starts[i]:ends[i]] = own[part]
         return pa.record_batch({
             "gram": pa.array(grams, pa.int64()), "mark": pa.array(marks, pa.int64()),
             "firsts": pa.array([f[:1] if (f == f[0]).all() else f for f in found],
@@ -346,7 +365,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
 
-def remove_repeats(docs: DataFrame, crowded: int = CROWDED_PIECES) -> DataFrame:
+def remove_repeats(docs: DataFrame, scratch: Scratch, crowded: int = CROWDED_PIECES) -> DataFrame:
     """Cut passages of 50 bytes or more that a document with a smaller doc_id has too.
 
     Takes doc_id and text from ``docs`` and returns, one row for each input
@@ -355,36 +374,39 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED_PIECES) -> DataFrame:
     as they came in, and repeats within one document stay.  A null text counts
     as empty.  A row without doc_id is left whole and is no source for others;
     rows that repeat a doc_id must have equal texts.  Other columns are
-    ignored.  Grams with more than ``crowded`` distinct pieces are compared
-    window by window, in a grouping that no single task has to hold.
+    ignored; an empty table gives an empty result.  Grams with more than
+    ``crowded`` distinct pieces are compared window by window, in a grouping
+    that no single task has to hold.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    # All joins of the texts start alike, so that Spark shuffles them once.
     texts = rows.where("doc_id IS NOT NULL")
     # Equal texts enter the search once, as their smallest document.
-    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = scratch.store(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"),
+                                         F.octet_length("text").alias("size")))
     equal = (digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last"))
-    copies = (digests.join(equal, "digest").where("doc_id != first")
-              .select("doc_id").distinct().withColumn("copy", F.lit(True)))
-    originals = texts.join(copies, "doc_id", "left_anti")
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = (originals.mapInArrow(partial(_announce, owners=owners), MESSAGE)
-              .groupBy("owner").applyInArrow(_answer(owners), "doc_id long, hashes binary")
-              .groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")))
-    pieces = originals.join(shared, "doc_id").mapInArrow(
-        _cut, "doc_id long, start long, n long, gram long, mark long")
-    distinct = pieces.groupBy("gram", "mark").agg(F.min("doc_id").alias("first"))
+    copies = scratch.store(digests.join(equal, "digest").where("doc_id != first")
+                           .select("doc_id").distinct().withColumn("copy", F.lit(True)))
+    originals = surely_not_among(texts, copies).unionByName(
+        possibly_among(texts, copies).join(copies, "doc_id", "left_anti"))
+    n_windows = digests.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_windows // BYTES_PER_OWNER)
+    shared = scratch.store(originals.mapInArrow(partial(_announce, owners=owners), MESSAGE)
+                           .groupBy("owner").applyInArrow(_answer(owners), "doc_id long, hashes binary")
+                           .groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")))
+    pieces = scratch.store(possibly_among(texts, shared).join(shared, "doc_id").mapInArrow(
+        _cut, "doc_id long, start long, n long, gram long, mark long"))
+    distinct = scratch.store(pieces.groupBy("gram", "mark").agg(F.min("doc_id").alias("first")))
     # Under a gram with one distinct piece, all windows belong to that piece's first document.
     various = (distinct.groupBy("gram").agg(F.min("mark").alias("least"), F.max("mark").alias("most"))
                .where("least < most"))
-    asked = (distinct.join(various, "gram", "left_semi").groupBy(F.col("first").alias("doc_id"))
-             .agg(F.collect_list(F.struct("gram", "mark")).alias("asked")))
-    fetched = (originals.join(asked, "doc_id")
-               .mapInArrow(_fetch, "gram long, mark long, piece binary, first long")
-               .repartition("gram").sortWithinPartitions("gram"))
+    asked = scratch.store(distinct.join(various, "gram", "left_semi").groupBy(F.col("first").alias("doc_id"))
+                          .agg(F.collect_list(F.struct("gram", "mark")).alias("asked")))
+    fetched = scratch.store(possibly_among(texts, asked).join(asked, "doc_id")
+                            .mapInArrow(_fetch, "gram long, mark long, piece binary, first long"))
+    fetched = fetched.repartition("gram").sortWithinPartitions("gram")
     sorted_ = fetched.mapInArrow(partial(_sort, most=crowded), "gram long, mark long, firsts array<long>")
     windows = (fetched.mapInArrow(partial(_crowded, most=crowded),
                                   "gram long, mark long, piece binary, first long")
@@ -397,14 +419,14 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED_PIECES) -> DataFrame:
                                lambda w: w["smallest"]).alias("firsts")))
     found = (distinct.join(sorted_.union(singly), ["gram", "mark"], "left")
              .select("gram", "mark", F.coalesce("firsts", F.array("first")).alias("firsts")))
-    repeats = (pieces.join(found, ["gram", "mark"])
-               .withColumn("flags", F.transform("firsts", lambda f: f < F.col("doc_id")))
-               .where(F.exists("flags", lambda f: f))
-               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "flags")).alias("repeats")))
-    unnamed = rows.where("doc_id IS NULL").select(
-        "*", F.lit(None).cast(repeats.schema["repeats"].dataType).alias("repeats"),
-        F.lit(None).cast("boolean").alias("copy"))
-    # A union renames columns of its first part, which would make its shuffle another one.
-    return unnamed.union(texts.join(repeats, "doc_id", "left").join(copies, "doc_id", "left")).mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, kept binary, "
-                 "spans array<struct<start:long,end:long>>")
+    repeats = scratch.store(
+        pieces.join(found, ["gram", "mark"])
+        .withColumn("flags", F.transform("firsts", lambda f: f < F.col("doc_id")))
+        .where(F.exists("flags", lambda f: f))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "flags")).alias("repeats")))
+    losing = scratch.store(repeats.join(copies, "doc_id", "full"))
+    changed = possibly_among(rows, losing).join(losing, "doc_id", "left").mapInArrow(
+        _remove, f"doc_id long, n_bytes long, n_removed long, kept binary, spans {SPANS}")
+    return changed.unionByName(surely_not_among(rows, losing).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.col("text").cast("binary").alias("kept"), F.array().cast(SPANS).alias("spans")))

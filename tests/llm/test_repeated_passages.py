@@ -8,6 +8,7 @@ import pytest
 
 from farebox.llm.repeated_passages import remove_repeats
 from farebox.llm.suffix_sorting import suffix_array
+from farebox.sources.scratch import Scratch
 
 
 def test_suffix_arrays_match_sorted_suffixes():
@@ -51,18 +52,18 @@ def test_matches_search_for_every_window(spark, crowded):
     rows = [(i * 3, t) for i, t in enumerate(rows)]
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string")
     got = {x.doc_id: (x.n_bytes, x.n_removed, bytes(x.kept), len(x.spans))
-           for x in remove_repeats(df.repartition(5), crowded).collect()}
+           for x in remove_repeats(df.repartition(5), Scratch(spark, "test"), crowded).collect()}
     assert got == by_every_window(rows)
 
 
 def test_missing_id_and_empty_table(spark):
     df = spark.createDataFrame([(None, "z" * 60), (4, "z" * 60)], "doc_id long, text string")
-    assert sorted(x.n_removed for x in remove_repeats(df).collect()) == [0, 0]
-    assert remove_repeats(df.limit(0)).collect() == []
+    assert sorted(x.n_removed for x in remove_repeats(df, Scratch(spark, "test")).collect()) == [0, 0]
+    assert remove_repeats(df.limit(0), Scratch(spark, "test")).collect() == []
 
 
 def test_repeated_rows_come_back_once_each(spark):
     text = " ".join(f"word{i}" for i in range(20))
     df = spark.createDataFrame([(1, text), (2, text), (2, text), (2, text)], "doc_id long, text string")
-    got = sorted((r.doc_id, r.n_removed) for r in remove_repeats(df).collect())
+    got = sorted((r.doc_id, r.n_removed) for r in remove_repeats(df, Scratch(spark, "test")).collect())
     assert got == [(1, 0)] + [(2, len(text))] * 3
