@@ -177,28 +177,32 @@ def _answer(owners: int):
     return answer
 
 
-def _around(step: pa.RecordBatch, grams: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Each text's pieces around its given grams: row, start, windows, gram, mark, and the pieces.
+def _keys(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One number for each row and value, so that they can be searched for together."""
+    return (values.view(np.uint64) ^ (rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))).view(np.int64)
+
+
+def _around(step: pa.RecordBatch, rows: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pieces around ``grams`` of the texts in ``rows``: row, start, windows, gram, mark, and the pieces.
 
     The mark is a hash of the piece.
     """
     joined, row, where, lengths, hashes = _runs(step)
-    bounds = np.searchsorted(row, np.arange(len(grams) + 1))
-    chosen = np.flatnonzero(np.concatenate(
-        [np.isin(hashes[a:b], g) for a, b, g in zip(bounds, bounds[1:], grams)]))
+    chosen = np.flatnonzero(np.isin(_keys(row, hashes), _keys(rows, grams)))
     row, where, lengths, hashes = row[chosen], where[chosen], lengths[chosen], hashes[chosen]
     pieces = np.empty(len(chosen), object)
     pieces[:] = [joined[a:a + n + LENGTH - 1] for a, n in zip(where.tolist(), lengths.tolist())]
     marks = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(pieces)).view(np.int64)
-    starts = np.cumsum([0, *(len(t.encode()) for t in step.column("text").to_pylist())])
-    return row, where - starts[row], lengths, hashes, marks, pieces
+    sizes = pc.binary_length(step.column("text")).to_numpy(zero_copy_only=False)
+    return row, where - (np.cumsum(sizes) - sizes)[row], lengths, hashes, marks, pieces
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where the pieces around the shared grams are, without their text."""
     for step in text_steps(batches):
-        grams = [np.frombuffer(b"".join(h), np.int64) for h in step.column("hashes").to_pylist()]
-        row, start, lengths, hashes, marks, _ = _around(step, grams)
+        told = [b"".join(h) for h in step.column("hashes").to_pylist()]
+        rows = np.repeat(np.arange(len(told)), [len(h) // 8 for h in told])
+        row, start, lengths, hashes, marks, _ = _around(step, rows, np.frombuffer(b"".join(told), np.int64))
         yield pa.record_batch({"doc_id": step.column("doc_id").to_numpy()[row], "start": start,
                                "n": lengths, "gram": hashes, "mark": marks})
 
@@ -206,11 +210,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of the pieces that each document is asked for, once each."""
     for step in text_steps(batches):
-        asked = [np.array([(a["gram"], a["mark"]) for a in own]) for own in step.column("asked").to_pylist()]
-        row, _, _, hashes, marks, pieces = _around(step, [a[:, 0] for a in asked])
-        wanted = {(i, *a) for i, own in enumerate(asked) for a in own.tolist()}
-        at = {key: i for i, key in enumerate(zip(row.tolist(), hashes.tolist(), marks.tolist()))}
-        at = np.array([i for key, i in at.items() if key in wanted], int)
+        asked = step.column("asked")
+        rows = np.repeat(np.arange(len(asked)), pc.list_value_length(asked).to_numpy())
+        grams, wanted = (x.to_numpy() for x in asked.flatten().flatten())
+        row, _, _, hashes, marks, pieces = _around(step, rows, grams)
+        found, at = np.unique(_keys(row, marks), return_index=True)
+        at = at[np.isin(found, _keys(rows, wanted))]
         yield pa.record_batch({
             "gram": hashes[at], "mark": marks[at], "piece": pa.array(pieces[at], pa.binary()),
             "first": step.column("doc_id").to_numpy()[row[at]]})
@@ -297,26 +302,37 @@ def _by_gram(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[boo
 def _sort(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Resolve the pieces of several grams together, some hundred kilobytes at a time.
 
-    Windows that no other piece has keep their own document.
+    Returns those whose windows do not all belong to the piece's own document.
     """
     def resolve() -> pa.RecordBatch:
         grams, marks, pieces, docs = zip(*waiting)
-        found = [np.full(len(p) - LENGTH + 1, doc) for p, doc in zip(pieces, docs)]
         starts, ends = common_parts(pieces)
-        close = np.flatnonzero(ends)
+        close = np.flatnonzero(ends).tolist()
         # What surrounds a common passage is cut off here, and what remains is often the same.
         parts = [pieces[i][starts[i]:ends[i] + LENGTH - 1] for i in close]
         first: dict[bytes, int] = {}
+        under: dict[int, set[bytes]] = {}
         for part, i in zip(parts, close):
             first[part] = min(docs[i], first.get(part, docs[i]))
-        if first:
-            own = dict(zip(first, first_documents(list(first), np.array(list(first.values())))))
-            for part, i in zip(parts, close):
-                found[i][starts[i]:ends[i]] = own[part]
+            under.setdefault(grams[i], set()).add(part)
+        # A part that is alone under its gram has no window in common with others.
+        several = [part for own in under.values() if len(own) > 1 for part in own]
+        found = dict(zip(several, first_documents(several, np.array([first[p] for p in several])))
+                     ) if several else {}
+        changed, firsts = [], []
+        for part, i in zip(parts, close):
+            smallest = found.get(part, first[part])
+            if np.any(smallest != docs[i]):
+                own = np.full(len(pieces[i]) - LENGTH + 1, docs[i])
+                own[starts[i]:ends[i]] = smallest
+                changed.append(i)
+                firsts.append(own)
         return pa.record_batch({
-            "gram": pa.array(grams, pa.int64()), "mark": pa.array(marks, pa.int64()),
-            "firsts": pa.array([f[:1] if (f == f[0]).all() else f for f in found],
-                               pa.list_(pa.int64()))})
+            "gram": pa.array([grams[i] for i in changed], pa.int64()),
+            "mark": pa.array([marks[i] for i in changed], pa.int64()),
+            "firsts": pa.ListArray.from_arrays(
+                pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32()),
+                pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]), pa.int64()))})
 
     waiting: list[tuple] = []
     size = 0
@@ -342,27 +358,47 @@ def _crowded(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Record
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the repeated windows out of all texts of a step at once."""
     for step in text_steps(batches):
-        kept, spans, removed, sizes = [], [], [], []
-        for text, repeats, copy in zip(*(step.column(c).to_pylist() for c in ("text", "repeats", "copy"))):
-            data = text.encode()
-            edge = np.zeros(len(data) + 1, np.int64)
-            edge[0] = bool(copy) and len(data) >= LENGTH
-            for r in repeats or []:
-                flags = np.array(r["flags"], bool)
-                at = r["start"] + np.flatnonzero(np.repeat(flags, r["n"]) if len(flags) == 1 else flags)
-                edge[at] += 1
-                edge[at + LENGTH] -= 1
-            gone = np.cumsum(edge)[:-1] > 0
-            ends = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-            spans.append([{"start": a, "end": b} for a, b in ends.reshape(-1, 2).tolist()])
-            kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
-            removed.append(int(gone.sum()))
-            sizes.append(len(data))
+        joined = np.frombuffer(b"".join(t.encode() for t in step.column("text").to_pylist()), np.uint8)
+        sizes = pc.binary_length(step.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        repeats = step.column("repeats")
+        row = np.repeat(np.arange(len(sizes)), pc.fill_null(pc.list_value_length(repeats), 0).to_numpy())
+        begin, n, flags = repeats.flatten().flatten()
+        given = pc.list_value_length(flags).to_numpy()
+        flags, begin = flags.flatten().to_numpy(zero_copy_only=False), starts[row] + begin.to_numpy()
+        # One flag stands for all windows of a piece.
+        whole = given == 1
+        first = np.cumsum(given) - given
+        alike = whole & flags[np.minimum(first, max(len(flags) - 1, 0))] if len(flags) else whole
+        single = flags & np.repeat(~whole, given)
+        at = (np.repeat(begin - first, given) + np.arange(len(flags)))[single]
+        copies = np.flatnonzero(pc.fill_null(step.column("copy"), False).to_numpy(zero_copy_only=False)
+                                & (sizes >= LENGTH))
+        edge = (np.bincount(np.concatenate([begin[alike], at, starts[copies]]), minlength=len(joined) + 1)
+                - np.bincount(np.concatenate([begin[alike] + n.to_numpy()[alike] + LENGTH - 1, at + LENGTH,
+                                              ends[copies]]), minlength=len(joined) + 1))
+        gone = np.cumsum(edge)[:-1] > 0
+        # Runs of removed bytes end where a text does.
+        inner = np.zeros(len(joined) + 1, bool)
+        inner[1:-1] = True
+        inner[starts] = inner[ends] = False
+        opens = np.flatnonzero(gone & ~(np.append(False, gone[:-1]) & inner[:-1]))
+        closes = np.flatnonzero(gone & ~(np.append(gone[1:], False) & inner[1:])) + 1
+        owner = np.searchsorted(ends, opens, side="right")
+        left = np.append(0, np.cumsum(~gone))
+        offsets = lambda counts: np.append(0, np.cumsum(counts)).astype(np.int32)
         yield pa.record_batch({
-            "doc_id": step.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()),
-            "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary()),
-            "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
+            "doc_id": step.column("doc_id"), "n_bytes": sizes,
+            "n_removed": sizes - (left[ends] - left[starts]),
+            "kept": pa.Array.from_buffers(pa.binary(), len(sizes), [
+                None, pa.py_buffer(offsets(left[ends] - left[starts])), pa.py_buffer(joined[~gone].tobytes())]),
+            "spans": pa.ListArray.from_arrays(
+                pa.array(offsets(np.bincount(owner, minlength=len(sizes)))),
+                pa.StructArray.from_arrays([pa.array(opens - starts[owner]), pa.array(closes - starts[owner])],
+                                           ["start", "end"]))})
 
 
 def remove_repeats(docs: DataFrame, scratch: Scratch, crowded: int = CROWDED_PIECES) -> DataFrame:
