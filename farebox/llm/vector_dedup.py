@@ -13,12 +13,14 @@ links that connect leave a task, never all pairs.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,12 @@ from farebox.llm.corpus import grouped
 from farebox.operators.components import connected_components
 from farebox.sources.scratch import Scratch
 
-# Vectors that the codebooks are fitted on, on average, and codes of each half.
-SAMPLE_VECTORS, CODES = 10_000, 32
+# Vectors that the codebooks are fitted on, on average.
+SAMPLE_VECTORS = 10_000
+# The grid grows with the table, so that cells hold about this many vectors, up to so many codes a half.
+CELL_VECTORS, MOST_CODES = 64, 1_024
+# Made-up neighbours that the reach is taken from, at least.
+TRIALS = 4_000
 TARGET_RECALL = 0.99
 # Vectors in one block of a cell, or of its visitors.
 BLOCK_VECTORS = 4_096
@@ -66,17 +72,17 @@ def _codebook(rows: np.ndarray, codes: int) -> np.ndarray:
     return book
 
 
-def fit_index(sample: np.ndarray, cosine: float, recall: float = TARGET_RECALL) -> Index:
-    """Codebooks of both halves, and how far to look for neighbours.
+def fit_index(sample: np.ndarray, total: int, cosine: float, recall: float = TARGET_RECALL) -> Index:
+    """Codebooks of both halves for ``total`` vectors, and how far to look for neighbours.
 
-    For each sampled vector a neighbour at exactly ``cosine`` is made up, in a
-    random direction.  The reach is what the share ``recall`` of the vectors
-    needs in order to visit the cell of that neighbour.
+    For sampled vectors, neighbours at exactly ``cosine`` are made up, in random
+    directions.  The reach is what the share ``recall`` of the vectors needs in
+    order to visit the cell of that neighbour.
     """
     cut = sample.shape[1] // 2
-    # With few vectors for each code, codes would be the vectors themselves; all share one cell then.
-    codes = CODES if len(sample) > 8 * CODES else 1
+    codes = min(MOST_CODES, math.ceil(math.sqrt(total / CELL_VECTORS)))
     books = _codebook(sample[:, :cut], codes), _codebook(sample[:, cut:], codes)
+    sample = np.repeat(sample, -(-TRIALS // len(sample)), axis=0)
     away = np.random.default_rng(6).standard_normal(sample.shape)
     away -= (away * sample).sum(axis=1, keepdims=True) * sample
     length = np.linalg.norm(away, axis=1, keepdims=True)
@@ -121,25 +127,35 @@ def _place(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Recor
 
 
 def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    """How many vectors each visitor is linked with here, and the smallest it is connected to."""
+    """How many links each vector has here, and the smallest vector it is connected to.
+
+    A link counts for the visitor.  It counts for the other one, too, unless
+    that one visits the visitor's cell itself and finds the link there.
+    """
     for rows in grouped(batches, ["cell", "block", "visitors"]):
         units, copies = unit_rows(rows), rows.column("copies").to_numpy()
         ids, place = np.unique(rows.column("vec_id").to_numpy(), return_inverse=True)
         visiting = np.array(rows.column("visiting").to_pylist(), bool)
         here, there = np.flatnonzero(~visiting), np.flatnonzero(visiting)
-        group = np.arange(len(ids))
-        counts = [np.zeros(0, np.int64)]
+        homes, home = np.unique(rows.column("home").to_numpy(), return_inverse=True)
+        visits = rows.column("visits").combine_chunks()
+        visits = visits.take(pa.array(here))
+        visitor = np.repeat(np.arange(len(here)), pc.list_value_length(visits).to_numpy())
+        to = visits.flatten().to_numpy()
+        at = np.minimum(np.searchsorted(homes, to), len(homes) - 1)
+        goes = np.zeros((len(here), len(homes)), bool)
+        goes[visitor[homes[at] == to], at[homes[at] == to]] = True
+        group, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for part in np.array_split(there, len(there) // 512 + 1):
             alike = (units[part] @ units[here].T) >= cosine
             alike &= place[part][:, None] != place[here]
-            counts.append(alike @ copies[here])
+            counts[place[part]] += alike @ copies[here]
+            counts[place[here]] += copies[part] @ (alike & ~goes[:, home[part]].T)
             for i in np.flatnonzero(alike.any(axis=1)):
                 joined = np.unique(np.append(group[place[here[alike[i]]]], group[place[part[i]]]))
                 if len(joined) > 1:
                     group[np.isin(group, joined)] = joined[0]
-        yield pa.record_batch({"vec_id": ids[place[there]],
-                               "n": np.concatenate(counts).astype(np.int64),
-                               "to": ids[group[place[there]]]})
+        yield pa.record_batch({"vec_id": ids, "n": counts, "to": ids[group]})
 
 
 def _linked(distinct: DataFrame, scratch: Scratch, cosine: float, recall: float) -> DataFrame:
@@ -148,25 +164,26 @@ def _linked(distinct: DataFrame, scratch: Scratch, cosine: float, recall: float)
     draw = F.shiftrightunsigned(F.xxhash64("vec_id", F.lit("sample")), 11) / float(1 << 53)
     sample = distinct.orderBy("vec_id") if total <= SAMPLE_VECTORS else (
         distinct.where(draw < SAMPLE_VECTORS / total).orderBy("vec_id"))
-    index = fit_index(unit_rows(sample.select("embedding").toArrow()), cosine, recall)
+    index = fit_index(unit_rows(sample.select("embedding").toArrow()), total, cosine, recall)
     kind = distinct.schema["embedding"].dataType.simpleString()
     placed = scratch.store(distinct.mapInArrow(
         partial(_place, index=index),
         f"embedding {kind}, vec_id long, copies long, cell long, visits array<long>"))
-    # One row for each cell of the grid, whose size is fixed.
-    crowds = F.broadcast(
+    # At most one row for each of the grid's cells; Spark broadcasts them while they are few.
+    crowds = scratch.store(
         placed.select("cell", F.lit(1).alias("own"))
         .union(placed.select(F.explode("visits"), F.lit(0))).groupBy("cell")
         .agg(F.ceil(F.sum("own") / BLOCK_VECTORS).cast("int").alias("blocks"),
              F.ceil(F.sum(1 - F.col("own")) / BLOCK_VECTORS).cast("int").alias("crowds")))
     share = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["vec_id", "copies", "embedding", "cell"]
+    columns = ["vec_id", "copies", "embedding", "cell", "home", "visits"]
     met = crowds.where("blocks > 0 AND crowds > 0")
-    here = placed.join(met, "cell").select(*columns, share("blocks").alias("block"),
+    here = placed.withColumn("home", F.col("cell")).join(met, "cell").select(*columns, share("blocks").alias("block"),
                                            every("crowds").alias("visitors"),
                                            F.lit(False).alias("visiting"))
-    there = (placed.select("vec_id", "copies", "embedding", F.explode("visits").alias("cell"))
+    there = (placed.select("vec_id", "copies", "embedding", F.col("cell").alias("home"),
+                           F.explode("visits").alias("cell")).withColumn("visits", F.array().cast("array<long>"))
              .join(met, "cell").select(*columns, every("blocks").alias("block"),
                                        share("crowds").alias("visitors"),
                                        F.lit(True).alias("visiting")))
@@ -195,8 +212,9 @@ def near_vectors(vectors: DataFrame, scratch: Scratch, cosine: float = 0.95,
 
     Vectors that are null, zero, or hold null or non-finite components are
     linked with nothing, and others only with vectors of the same length.
-    Equal vectors are searched for once, whatever their number.  Rows without
-    vec_id are returned without links; other columns are ignored.
+    Equal vectors are searched for once, whatever their number, and equal rows
+    count as one vector.  Rows without vec_id are returned without links; other
+    columns are ignored; an empty table gives an empty result.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
@@ -204,7 +222,7 @@ def near_vectors(vectors: DataFrame, scratch: Scratch, cosine: float = 0.95,
     usable = F.coalesce(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
                         & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     distinct = scratch.store(rows.where(usable).groupBy("embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
+        F.min("vec_id").alias("vec_id"), F.count_distinct("vec_id").alias("copies")))
     lengths = sorted(r[0] for r in distinct.select(F.size("embedding")).distinct().collect())
     if not lengths:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),

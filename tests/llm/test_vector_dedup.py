@@ -48,3 +48,24 @@ def test_vectors_of_every_length_are_compared(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(df, Scratch(spark, "lengths")).collect()}
     assert got == {1: (1, 1), 2: (0, 2), 3: (1, 1), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
+
+
+def test_links_near_the_bound_count_at_both_ends(spark):
+    draw = np.random.default_rng(12)
+    first = draw.standard_normal((1_500, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    away = draw.standard_normal(first.shape)
+    away -= (away * first).sum(axis=1, keepdims=True) * first
+    second = 0.951 * first + np.sqrt(1 - 0.951 ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), Scratch(spark, "test")).collect()}
+    pairs = [(got[i], got[i + 1_500]) for i in range(1_500)]
+    assert all(a == b == (1, i) or (a, b) == ((0, i), (0, i + 1_500)) for i, (a, b) in enumerate(pairs))
+    assert sum(a[0] for a, _ in pairs) > 0.95 * len(pairs)
+
+
+def test_equal_rows_are_one_vector(spark):
+    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 2.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), Scratch(spark, "test"))
+    assert sorted((r.vec_id, r.n_links) for r in got.collect()) == [(1, 1), (1, 1), (2, 1)]
