@@ -3,6 +3,7 @@
     python -m farebox list
     python -m farebox run warehouse_refresh /data/trips
     python -m farebox run revenue_summary /data/trips --show 50
+    python -m farebox refresh /data/monthly-files --database trip_warehouse
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings (master, warehouse, checkpoint folder) come from spark-submit or
@@ -17,6 +18,7 @@ import inspect
 import pkgutil
 
 import farebox.plans
+from farebox.plans.warehouse_jobs import folder_refresh
 
 
 def available_jobs() -> dict:
@@ -41,6 +43,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("data_dir", help="folder holding trip_records.parquet, "
                                       "trip_records_text.parquet and payment_types.parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print")
+    refresh = sub.add_parser("refresh", help="refresh the warehouse from all trip files in a folder")
+    refresh.add_argument("folder", help="any folder of Parquet trip files, such as one for each month")
+    refresh.add_argument("--database", default="trip_warehouse")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -48,12 +53,15 @@ def main(argv: list[str] | None = None) -> None:
         for name in sorted(jobs):
             print(f"{name:40s} {(jobs[name].__doc__ or '').strip().partition(chr(10))[0]}")
         return
-    if args.job not in jobs:
+    if args.command == "run" and args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m farebox list'")
     from pyspark.sql import SparkSession
-    spark = (SparkSession.builder.appName(f"farebox-{args.job}")
-             .config("spark.ui.enabled", "false").getOrCreate())
-    jobs[args.job](spark, args.data_dir).show(args.show, truncate=False)
+    spark = SparkSession.builder.appName("farebox").config("spark.ui.enabled", "false").getOrCreate()
+    if args.command == "refresh":
+        result = folder_refresh(spark, args.folder, args.database)
+        result.orderBy("source_name").show(result.count(), truncate=False)
+    else:
+        jobs[args.job](spark, args.data_dir).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from farebox.operators import kpis as K
 from farebox.operators import cleaning as C
 from farebox.operators.cleaning import CLEAN_COLUMNS, clean_trips
+from farebox.operators.joins import join_checked_small
 from farebox.sources import warehouse as W
-from farebox.sources.raw import check_required, conform_all
+from farebox.sources.folders import find_sources
+from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, check_required, conform_all, read_export_files
+from farebox.sources.releases import Releases
+from farebox.sources.scratch import Scratch
 
 
 def kpi_tables(facts: DataFrame, payment_types: DataFrame) -> dict[str, DataFrame]:
@@ -82,6 +86,46 @@ def refresh_warehouse_audited(spark: SparkSession, exports: list[tuple[str, Data
     return counts, funnel
 
 
+def refresh_folder(spark: SparkSession, folder: str, payment_types: DataFrame,
+                   database: str) -> DataFrame:
+    """Refresh the five tables from every trip file in ``folder``, and account for all rows.
+
+    Returns, for each source (see :func:`farebox.sources.folders.find_sources`):
+    source_name, raw_rows, rejected_rows, repeated_rows and added_trips.  A trip
+    that several sources hold is credited to the first of them by name.  Without
+    trip files, or when one lacks a needed column, nothing is written.
+    """
+    exports = read_export_files(spark, find_sources(spark, folder))
+    conformed = conform_all(exports, keep_presence=True, tag_source=True)
+    W.ensure_database(spark, database)
+    # One shuffle both collapses the copies of a trip and finds its first source.
+    trips = Scratch(spark, "folder-refresh").store(
+        C.apply_rules(conformed).groupBy(*TRIP_COLUMNS).agg(F.min(SOURCE_TABLE).alias(SOURCE_TABLE)))
+    W.replace_table(C.enrich(trips), database, W.FACT_TABLE)
+    publish_kpis(spark, database, payment_types)
+    rows = conformed.groupBy(SOURCE_TABLE).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(C.first_failed_stage(conformed).isNotNull()).alias("rejected_rows"))
+    added = trips.groupBy(SOURCE_TABLE).agg(F.count(F.lit(1)).alias("added_trips"))
+    names = spark.createDataFrame([(name,) for name, _ in exports], f"{SOURCE_TABLE} string")
+    counted = names.join(rows, SOURCE_TABLE, "left").join(added, SOURCE_TABLE, "left").na.fill(0)
+    return counted.select(
+        F.col(SOURCE_TABLE).alias("source_name"), "raw_rows", "rejected_rows",
+        (F.col("raw_rows") - F.col("rejected_rows") - F.col("added_trips")).alias("repeated_rows"), "added_trips")
+
+
+def release_warehouse(exports: list[tuple[str, DataFrame]], payment_types: DataFrame,
+                      releases: Releases) -> str:
+    """Clean the exports into a new release of the five tables and publish it; returns its name."""
+    clean = clean_trips(conform_all(exports, keep_presence=True))
+    release = releases.new()
+    releases.write(release, W.FACT_TABLE, clean)
+    for table, df in kpi_tables(releases.read(release, W.FACT_TABLE), payment_types).items():
+        releases.write(release, table, df)
+    releases.publish(release)
+    return release
+
+
 def new_trips_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Clean candidate rows not already stored, comparing all 17 columns.
 
@@ -94,7 +138,7 @@ def new_trips_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     shuffled.
     """
     months = candidates.select("trip_year", "trip_month").distinct()
-    stored = stored.join(F.broadcast(months), ["trip_year", "trip_month"], "left_semi")
+    stored = join_checked_small(stored, months, ["trip_year", "trip_month"], "left_semi")
     cond = None
     for c in CLEAN_COLUMNS:
         e = candidates[c].eqNullSafe(stored[c])

@@ -20,8 +20,9 @@ from farebox.plans import refresh as RF
 from farebox.plans.cleaning_jobs import load_clean_trips
 from farebox.plans.trip_sql import exact_sum as sql_exact_sum, with_clean, with_kpis
 from farebox.sources import warehouse as W
-from farebox.sources.codes import read_payment_types
-from farebox.sources.raw import conformed_trips, read_raw_exports, read_table
+from farebox.sources.codes import default_payment_types, read_payment_types
+from farebox.sources.folders import find_sources
+from farebox.sources.raw import conform_all, conformed_trips, read_export_files, read_raw_exports
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str,
@@ -230,10 +231,19 @@ def dashboard_reports(spark: SparkSession, data_dir: str,
                    for name, df in dashboard_datasets(spark, database).items()])
 
 
+def folder_refresh(spark: SparkSession, folder: str, database: str = "trip_warehouse") -> DataFrame:
+    """Refresh the five tables from every trip file in ``folder``, with the standard payment labels."""
+    return RF.refresh_folder(spark, folder, default_payment_types(spark), database)
+
+
+def clean_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean trips of every trip file in ``folder``."""
+    return C.clean_trips(conform_all(read_export_files(spark, find_sources(spark, folder)), keep_presence=True))
+
+
 def refresh_from_files(spark: SparkSession, exports: dict[str, list[str]], payment_types: DataFrame,
                        database: str = "trip_warehouse") -> DataFrame:
     """Full refresh from raw files given as paths or globs per export."""
-    from farebox.sources.raw import read_export_files
     return RF.refresh_warehouse(spark, read_export_files(spark, exports), payment_types, database)
 
 
