@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from operator import eq
+from zlib import compress
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,10 @@ DIGIT_SHARE = (0.3, 0.1)
 UNENDED_LINE_SHARE = (0.9, 0.3)
 LONE_SYMBOL_SHARE = (0.2, 0.03)
 STUTTER_SHARE = (0.2, 0.05)
-RULES = 8
+REPEATED_RUN_SHARE = (0.3, 0.1)
+# Of the text's bytes, those that compression saves.
+SAVED_SHARE = (0.75, 0.6)
+RULES = 10
 # Shares of fewer words than this say nothing.
 LEAST_WORDS = 10
 
@@ -66,6 +70,12 @@ def _opinion(value: np.ndarray, bad_good: tuple[float, float]) -> np.ndarray:
     return np.where(value >= bad_good[0], BAD, np.where(value <= bad_good[1], GOOD, ABSTAIN))
 
 
+def _repeats(words: list[str]) -> tuple[int, int]:
+    """Words that repeat the one before, and runs of three words that occurred before."""
+    runs = zip(words, words[1:], words[2:])
+    return sum(map(eq, words, words[1:])), max(0, len(words) - 2) - len(set(runs))
+
+
 def votes(texts: list[str | None]) -> np.ndarray:
     """One row for each text with the opinion of each rule."""
     codes, kind, starts = _codes(texts)
@@ -75,7 +85,8 @@ def votes(texts: list[str | None]) -> np.ndarray:
     doubled = np.append((codes[:-1] == codes[1:]) & (kind[:-1] == 4), False)
     lone = np.zeros(len(codes), bool)
     lone[1:-1] = (kind[:-2] == 0) & (kind[1:-1] == 4) & (kind[2:] == 0)
-    stutter = np.array([sum(map(eq, w, w[1:])) for w in ((t or "").split() for t in texts)])
+    stutter, again = np.array([_repeats((t or "").split()) for t in texts]).T
+    saved = np.array([1 - len(compress(b, 1)) / max(1, len(b)) for b in ((t or "").encode() for t in texts)])
     lines = [[x for x in (t or "").split("\n") if x.strip()] for t in texts]
     n_lines = np.array([max(1, len(x)) for x in lines])
     repeated = np.array([len(x) - len(set(x)) for x in lines])
@@ -88,7 +99,9 @@ def votes(texts: list[str | None]) -> np.ndarray:
         _opinion(count(kind == 3) / (letters + count(kind == 3)), DIGIT_SHARE),
         _opinion(unended / n_lines, UNENDED_LINE_SHARE),
         _opinion(count(lone) / words, LONE_SYMBOL_SHARE),
-        _opinion(stutter / words, STUTTER_SHARE)], axis=1)
+        _opinion(stutter / words, STUTTER_SHARE),
+        _opinion(again / words, REPEATED_RUN_SHARE),
+        _opinion(saved, SAVED_SHARE)], axis=1)
     opinions[words < LEAST_WORDS] = ABSTAIN
     return opinions
 
@@ -98,12 +111,12 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, steps: int = 200
     """Accuracies of the rules, and each pattern's probability of being good.
 
     ``patterns`` has one row for each voting pattern that occurs and
-    ``counts`` how often it does.  The first guess is the share of good votes.
+    ``counts`` how often it does.  Each rule knows one kind of bad text, so the
+    first guess is that a text is bad when any rule says so.
     The accuracy of a rule is estimated apart for good and for bad texts.
     """
     said = patterns != ABSTAIN
-    good = np.where(said.any(axis=1), ((patterns == GOOD).sum(axis=1) + 1)
-                    / (said.sum(axis=1) + 2), 0.5)
+    good = np.where(said.any(axis=1), np.where((patterns == BAD).any(axis=1), 0.1, 0.9), 0.5)
     right = np.full((2, patterns.shape[1]), 0.7)
     for _ in range(steps):
         weight = np.stack([counts * (1 - good), counts * good])

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.llm import jobs
 from farebox.llm.corpus import table
 from farebox.llm.licences import RULES, scan_licences
+from farebox.llm.quality import score_quality
 from farebox.llm.url_rules import Rule, judge_urls
+from farebox.sources.scratch import Scratch
+from tests.conftest import data_root
 
 
 def test_language_on_held_out_documents(spark, medium_dir):
@@ -21,13 +25,26 @@ def test_language_on_held_out_documents(spark, medium_dir):
     assert found.where("score < 0 OR score > 1").count() == 0
 
 
-def test_quality_against_labels_it_never_saw(spark, medium_dir):
-    found = jobs.document_quality(spark, medium_dir).withColumnRenamed("quality", "score").join(
-        table(spark, medium_dir, "labels"), "doc_id")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_against_labels_it_never_saw(spark, size):
+    folder = str(data_root() / size)
+    found = jobs.document_quality(spark, folder).withColumnRenamed("quality", "score").join(
+        table(spark, folder, "labels"), "doc_id")
     right = found.groupBy("quality").agg(
         F.avg((F.col("kept") == (F.col("quality") == 1)).cast("double")).alias("share"))
     shares = {r.quality: r.share for r in right.collect()}
-    assert shares[1] > 0.97 and shares[0] > 0.8, shares
+    assert shares[1] > 0.97 and shares[0] > 0.95, shares
+
+
+def test_quality_of_odd_rows(spark):
+    prose = "The river runs past the old mill, and nobody has counted its fish. Some say there are none. "
+    texts = [None, "", " \n", prose * 3, "again " * 300_000]
+    rows = [(i, t, "x", 1) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows * 2, "doc_id long, text string, pattern string, quality int")
+    got = score_quality(df, Scratch(spark, "test")).collect()
+    assert len(got) == 10 and all(r.quality == 0 and not r.kept for r in got if r.doc_id < 3)
+    assert len({(r.doc_id, r.quality) for r in got}) == 5
+    assert score_quality(df.limit(0), Scratch(spark, "test")).collect() == []
 
 
 def test_licences(spark):
