@@ -434,6 +434,7 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, crowded: int = CROWDED_PIE
                            .groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes")))
     pieces = scratch.store(possibly_among(texts, shared).join(shared, "doc_id").mapInArrow(
         _cut, "doc_id long, start long, n long, gram long, mark long"))
+    scratch.drop(shared, digests)
     distinct = scratch.store(pieces.groupBy("gram", "mark").agg(F.min("doc_id").alias("first")))
     # Under a gram with one distinct piece, all windows belong to that piece's first document.
     various = (distinct.groupBy("gram").agg(F.min("mark").alias("least"), F.max("mark").alias("most"))
@@ -442,9 +443,10 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, crowded: int = CROWDED_PIE
                           .agg(F.collect_list(F.struct("gram", "mark")).alias("asked")))
     fetched = scratch.store(possibly_among(texts, asked).join(asked, "doc_id")
                             .mapInArrow(_fetch, "gram long, mark long, piece binary, first long"))
-    fetched = fetched.repartition("gram").sortWithinPartitions("gram")
-    sorted_ = fetched.mapInArrow(partial(_sort, most=crowded), "gram long, mark long, firsts array<long>")
-    windows = (fetched.mapInArrow(partial(_crowded, most=crowded),
+    scratch.drop(asked)
+    in_order = fetched.repartition("gram").sortWithinPartitions("gram")
+    sorted_ = in_order.mapInArrow(partial(_sort, most=crowded), "gram long, mark long, firsts array<long>")
+    windows = (in_order.mapInArrow(partial(_crowded, most=crowded),
                                   "gram long, mark long, piece binary, first long")
                .select("gram", "mark", "first", F.posexplode(F.transform(
                    F.sequence(F.lit(1), F.length("piece") - LENGTH + 1),
@@ -460,6 +462,7 @@ def remove_repeats(docs: DataFrame, scratch: Scratch, crowded: int = CROWDED_PIE
         .withColumn("flags", F.transform("firsts", lambda f: f < F.col("doc_id")))
         .where(F.exists("flags", lambda f: f))
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "flags")).alias("repeats")))
+    scratch.drop(pieces, distinct, fetched)
     losing = scratch.store(repeats.join(copies, "doc_id", "full"))
     changed = possibly_among(rows, losing).join(losing, "doc_id", "left").mapInArrow(
         _remove, f"doc_id long, n_bytes long, n_removed long, kept binary, spans {SPANS}")
