@@ -8,7 +8,8 @@ empty in every stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.corpus import table
@@ -21,14 +22,26 @@ from farebox.llm.near_dedup import near_duplicates
 from farebox.llm.sentence_pieces import encode_documents
 from farebox.sources.scratch import Scratch
 
+# Bits of a row's number that hold its place in a file.
+ROW_BITS = 40
+
 
 def _numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of ``docs``, each whole in ``row``, with a number of its own.
 
-    doc_id may be missing or repeat, and any column name may occur.  The
-    numbers are written down with the rows, so that they never change.
+    doc_id may be missing or repeat, and any column name may occur.  Rows of
+    stored files are numbered by their file and place in it, which never
+    change.  Other rows are written down with their numbers first.
     """
-    return scratch.store(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    whole = F.struct("*").alias("row")
+    try:
+        place = docs.metadataColumn("_metadata")
+        rows = docs.select(place["file_path"].alias("file"), place["row_index"].alias("place"), whole)
+    except AnalysisException:
+        return scratch.store(docs.select(F.monotonically_increasing_id().alias("number"), whole))
+    files = scratch.store(rows.select("file").distinct()
+                          .withColumn("n", F.row_number().over(Window.orderBy("file")).cast("long")))
+    return rows.join(files, "file").select((F.shiftleft("n", ROW_BITS) + F.col("place")).alias("number"), "row")
 
 
 def _texts(rows: DataFrame) -> DataFrame:
