@@ -30,8 +30,6 @@ def text_steps(batches: Iterable[pa.RecordBatch], column: str = "text",
             size += n
         if batch.num_rows > start:
             yield batch.slice(start)
-        # Workers live on, so what a batch of long texts took goes back at once.
-        pa.default_memory_pool().release_unused()
 
 
 def grouped(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
