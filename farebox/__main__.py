@@ -4,6 +4,7 @@
     python -m farebox run warehouse_refresh /data/trips
     python -m farebox run revenue_summary /data/trips --show 50
     python -m farebox refresh /data/monthly-files --database trip_warehouse
+    python -m farebox reissue /data/monthly-files 2025-02 /data/corrected/2025-02.parquet
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings (master, warehouse, checkpoint folder) come from spark-submit or
@@ -18,7 +19,9 @@ import inspect
 import pkgutil
 
 import farebox.plans
+from farebox.plans.reissue import reissue_source
 from farebox.plans.warehouse_jobs import folder_refresh
+from farebox.sources.codes import default_payment_types
 
 
 def available_jobs() -> dict:
@@ -46,6 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="refresh the warehouse from all trip files in a folder")
     refresh.add_argument("folder", help="any folder of Parquet trip files, such as one for each month")
     refresh.add_argument("--database", default="trip_warehouse")
+    reissue = sub.add_parser("reissue", help="put a corrected file in place of one that was refreshed from")
+    reissue.add_argument("folder", help="the folder of the last refresh, with the old file still in it")
+    reissue.add_argument("source", help="name of the old file, without .parquet")
+    reissue.add_argument("new_issue", help="the corrected file")
+    reissue.add_argument("--database", default="trip_warehouse")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -60,6 +68,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         result = folder_refresh(spark, args.folder, args.database)
         result.orderBy("source_name").show(result.count(), truncate=False)
+    elif args.command == "reissue":
+        changes = reissue_source(spark, args.folder, args.source, args.new_issue,
+                                 default_payment_types(spark), args.database)
+        changes.orderBy("pickup_date").show(changes.count(), truncate=False)
     else:
         jobs[args.job](spark, args.data_dir).show(args.show, truncate=False)
 

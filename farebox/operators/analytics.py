@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from farebox.functions.money import exact_mean, exact_sum, units, units_to_double
 from farebox.functions.times import iso_weekday, pickup_date
-from farebox.operators.joins import join_checked_small
 from farebox.operators.kpis import rank_order
+from farebox.operators.ranks import exact_group_median, null_safe_join
 from farebox.sources.scratch import ensure_checkpoint_dir
 
 def _n() -> Column:
@@ -262,38 +262,6 @@ def out_of_period_trips(clean: DataFrame, start: dt.datetime = dt.datetime(2025,
             .agg(_trips(), exact_sum("total_amount").alias("total_revenue")))
 
 
-def exact_group_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values).
-
-    Rows are first collapsed to distinct (group, value) counts, so a group's
-    work grows with its number of distinct values rather than its rows; a
-    running count over the sorted distinct values then locates the middle
-    ranks.  NULL group keys form their own group.
-    """
-    counts = df.groupBy(*keys, value).agg(_n().alias("_c"))
-    part = Window.partitionBy(*keys)
-    run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("_hi", F.sum("_c").over(run))
-              .withColumn("_n", F.sum("_c").over(part))
-              .withColumn("_lo", F.col("_hi") - F.col("_c")))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    hit = lambda k: F.when((F.col("_lo") < k) & (k <= F.col("_hi")), F.col(value))
-    return (ranked.groupBy(*keys)
-            .agg(((F.min(hit(k1)) + F.min(hit(k2))) / 2.0).alias(out)))
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on keys with NULL equal to NULL; ``right`` is one row per key."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        e = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = e if cond is None else cond & e
-    return join_checked_small(left, r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
-
-
 def fare_outlier_flags(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Trips whose fare per mile is far from their pickup zone's median.
 
@@ -309,10 +277,10 @@ def fare_outlier_flags(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     ensure_checkpoint_dir(clean.sparkSession)
     rated = rated.checkpoint()
     med = exact_group_median(rated, key, "rate", "zone_median")
-    dev = _null_safe_join(rated, med, key).withColumn(
+    dev = null_safe_join(rated, med, key).withColumn(
         "_dev", F.abs(F.col("rate") - F.col("zone_median")))
     mad = exact_group_median(dev, key, "_dev", "zone_mad")
-    scored = _null_safe_join(dev, mad, key)
+    scored = null_safe_join(dev, mad, key)
     return (scored.where((F.col("zone_mad") > 0)
                          & (F.col("_dev") > threshold * F.col("zone_mad")))
             .select("pickup_datetime", "dropoff_datetime", "pickup_location_id", "trip_distance",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import monitoring as M
+from farebox.operators.drift import AMOUNTS, CODES, feed_drift
 from farebox.plans.cleaning_jobs import load_clean_trips
 from farebox.plans.trip_sql import with_clean
 from farebox.sources.raw import read_raw_exports
@@ -65,3 +66,24 @@ FROM (SELECT 'trip_records' AS source_table, CAST(VendorID AS INTEGER) AS vendor
       FROM trip_records
       UNION ALL SELECT 'trip_records_text', CAST(VendorID AS INTEGER), {_GAP} FROM trip_records_text)
 GROUP BY ALL"""
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's trips differ from the month before, column by column."""
+    return feed_drift(load_clean_trips(spark, data_dir))
+
+
+_CELLS = " UNION ALL ".join(
+    f"SELECT trip_year * 12 + trip_month AS m, '{c}' AS column_name, CAST({c} AS DOUBLE) AS v, count(*) AS n "
+    f"FROM clean GROUP BY ALL" for c in AMOUNTS + CODES)
+
+FEED_DRIFT_REPORT_SQL = with_clean(f"""
+SELECT CAST((m - 1) // 12 AS INTEGER) AS trip_year, CAST((m - 1) % 12 + 1 AS INTEGER) AS trip_month, column_name,
+       CASE WHEN column_name IN {CODES} THEN sum(abs(step)) / 2 ELSE max(abs(reached)) END AS drift
+FROM (SELECT *, sum(step) OVER (PARTITION BY m, column_name ORDER BY v NULLS FIRST) AS reached
+      FROM (SELECT m, column_name, v, sum(share) AS step FROM sides GROUP BY ALL))
+GROUP BY m, column_name""", f"""cells AS ({_CELLS}),
+shares AS (SELECT *, n / sum(n) OVER (PARTITION BY m, column_name) AS share FROM cells),
+months AS (SELECT m, lag(m) OVER (ORDER BY m) AS previous FROM (SELECT DISTINCT m FROM cells)),
+sides AS (SELECT m, column_name, v, share FROM shares JOIN months USING (m) WHERE previous IS NOT NULL
+          UNION ALL SELECT months.m, column_name, v, -share FROM shares JOIN months ON shares.m = previous)""")

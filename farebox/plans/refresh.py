@@ -22,6 +22,7 @@ from farebox.sources.folders import find_sources
 from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, check_required, conform_all, read_export_files
 from farebox.sources.releases import Releases
 from farebox.sources.scratch import Scratch
+from farebox.sources.trip_keys import KEY, TripKeys, trip_key
 
 
 def kpi_tables(facts: DataFrame, payment_types: DataFrame) -> dict[str, DataFrame]:
@@ -41,6 +42,12 @@ def publish_kpis(spark: SparkSession, database: str, payment_types: DataFrame) -
         W.replace_table(df, database, table)
 
 
+def replace_facts(spark: SparkSession, clean: DataFrame, database: str) -> None:
+    """Replace the stored trips; their keys are built anew when a merge needs them."""
+    TripKeys(spark, database).forget()
+    W.replace_table(clean, database, W.FACT_TABLE)
+
+
 def refresh_warehouse(spark: SparkSession, exports: list[tuple[str, DataFrame]],
                       payment_types: DataFrame, database: str) -> DataFrame:
     """Full refresh from raw exports; returns (table_name, total_rows) stored."""
@@ -48,7 +55,7 @@ def refresh_warehouse(spark: SparkSession, exports: list[tuple[str, DataFrame]],
         check_required(name, df)
     W.ensure_database(spark, database)
     clean = clean_trips(conform_all(exports, keep_presence=True))
-    W.replace_table(clean, database, W.FACT_TABLE)
+    replace_facts(spark, clean, database)
     publish_kpis(spark, database, payment_types)
     return W.table_row_counts(spark, database)
 
@@ -75,7 +82,7 @@ def refresh_warehouse_audited(spark: SparkSession, exports: list[tuple[str, Data
         seen, F.count(F.lit(1)).alias("raw_rows"),
         *[F.count_if(F.col("_stage") == s).alias(s) for s in C.RULE_STAGES])
     valid = observed.where(F.col("_stage").isNull()).select(*C.TRIP_COLUMNS)
-    W.replace_table(C.enrich(valid.distinct()), database, W.FACT_TABLE)
+    replace_facts(spark, C.enrich(valid.distinct()), database)
     publish_kpis(spark, database, payment_types)
     counts = W.table_row_counts(spark, database)
     metrics = seen.get
@@ -101,7 +108,7 @@ def refresh_folder(spark: SparkSession, folder: str, payment_types: DataFrame,
     # One shuffle both collapses the copies of a trip and finds its first source.
     trips = Scratch(spark, "folder-refresh").store(
         C.apply_rules(conformed).groupBy(*TRIP_COLUMNS).agg(F.min(SOURCE_TABLE).alias(SOURCE_TABLE)))
-    W.replace_table(C.enrich(trips), database, W.FACT_TABLE)
+    replace_facts(spark, C.enrich(trips), database)
     publish_kpis(spark, database, payment_types)
     rows = conformed.groupBy(SOURCE_TABLE).agg(
         F.count(F.lit(1)).alias("raw_rows"),
@@ -146,18 +153,25 @@ def new_trips_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return candidates.join(stored, cond, "left_anti")
 
 
+def not_stored(candidates: DataFrame, keys: DataFrame) -> DataFrame:
+    """Candidate trips whose key is not among ``keys``."""
+    return candidates.withColumn(KEY, trip_key()).join(keys, KEY, "left_anti").drop(KEY)
+
+
 def merge_export(spark: SparkSession, export: tuple[str, DataFrame], payment_types: DataFrame,
                  database: str) -> DataFrame:
     """Add a newly arrived export's clean trips that are not stored yet.
 
-    The new rows are cleaned and de-duplicated among themselves, anti-joined
-    with the stored facts and appended; then the KPI tables are refreshed
-    from the merged facts.  Re-running adds nothing.
+    The new rows are cleaned and de-duplicated among themselves, and compared
+    with the keys of the stored trips, which stay in place; then the KPI tables
+    are refreshed from the merged facts.  Re-running adds nothing.
     """
     check_required(*export)
-    stored = spark.table(W.qualified(database, W.FACT_TABLE))
+    keys = TripKeys(spark, database)
     candidates = clean_trips(conform_all([export], keep_presence=True))
-    W.append_table(new_trips_only(candidates, stored), database, W.FACT_TABLE)
+    new = Scratch(spark, "merge").store(not_stored(candidates, keys.stored()))
+    W.append_table(new, database, W.FACT_TABLE)
+    keys.add(new)
     publish_kpis(spark, database, payment_types)
     return W.table_row_counts(spark, database)
 

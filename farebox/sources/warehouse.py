@@ -112,9 +112,12 @@ def _writer(df: DataFrame, database: str, table: str, mode: str):
     return writer.option("path", where) if where else writer
 
 
-def replace_table(df: DataFrame, database: str, table: str,
-                  partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite a warehouse table with ``df`` (declared columns, Snappy Parquet)."""
+def replace_table(df: DataFrame, database: str, table: str, partition_by: tuple[str, ...] = (),
+                  buckets: tuple[int, str] | None = None) -> None:
+    """Overwrite a warehouse table with ``df`` (declared columns, Snappy Parquet).
+
+    ``buckets`` gives a number of buckets and the column that places rows in them.
+    """
     data = to_declared(df, table) if table in DECLARED_COLUMNS else df
     if partition_by:
         # Rows of one partition value arrive together within each task, so a
@@ -123,13 +126,18 @@ def replace_table(df: DataFrame, database: str, table: str,
     writer = _writer(data, database, table, "overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if buckets:
+        writer = writer.bucketBy(*buckets)
     writer.saveAsTable(qualified(database, table))
 
 
-def append_table(df: DataFrame, database: str, table: str) -> None:
+def append_table(df: DataFrame, database: str, table: str, buckets: tuple[int, str] | None = None) -> None:
     """Append rows to a warehouse table, creating it when absent."""
     data = to_declared(df, table) if table in DECLARED_COLUMNS else df
-    _writer(data, database, table, "append").saveAsTable(qualified(database, table))
+    writer = _writer(data, database, table, "append")
+    if buckets:
+        writer = writer.bucketBy(*buckets)
+    writer.saveAsTable(qualified(database, table))
 
 
 def replace_partitions(df: DataFrame, database: str, table: str) -> None:

@@ -10,7 +10,8 @@ from farebox.plans import cleaning_jobs, warehouse_jobs
 from farebox.plans import refresh as RF
 from farebox.sources import warehouse as W
 from farebox.sources.codes import read_payment_types
-from farebox.sources.raw import MissingColumnsError, read_raw_exports
+from farebox.sources.raw import TRIP_COLUMNS, MissingColumnsError, read_raw_exports, trip_schema
+from farebox.sources.trip_keys import TripKeys, trip_key
 from tests.sql_compare import normalized
 
 
@@ -116,3 +117,33 @@ def test_analytics_follow_the_stored_trips_alone(spark, small_dir):
     W.drop_table(spark, "analytics_test", W.FACT_TABLE)
     with pytest.raises(AnalysisException):
         warehouse_jobs.refresh_analytics(spark, "analytics_test")
+
+
+def test_merge_leaves_stored_trips_in_place(spark, small_dir):
+    """Only new trips are shuffled, and keys that do not fit the trips are built anew."""
+    exports = dict(read_raw_exports(spark, small_dir))
+    labels = read_payment_types(spark, small_dir)
+    RF.refresh_warehouse(spark, [("trip_records", exports["trip_records"])], labels, "wh_keys")
+    keys, trips = TripKeys(spark, "wh_keys"), spark.table("wh_keys.taxi_trips_clean")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = RF.not_stored(trips.limit(5), keys.stored())
+        assert joined.count() == 0
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    final = plan.split("Initial Plan")[0]
+    assert "Bucketed: true" in final
+    assert final.count("Exchange hashpartitioning(trip_key") == 1, final
+    # A run that stopped between adding trips and adding their keys.
+    W.append_table(trips.limit(1).withColumn("vendor_id", F.lit(99)), "wh_keys", W.FACT_TABLE)
+    assert keys.stored().count() == spark.table("wh_keys.taxi_trips_clean").count()
+
+
+def test_keys_tell_nulls_apart_and_join_equal_numbers(spark):
+    row = dict.fromkeys(TRIP_COLUMNS)
+    rows = [row | {"vendor_id": 1}, row | {"passenger_count": 1}, row | {"tip_amount": 0.0}, row | {"tip_amount": -0.0},
+            row | {"tip_amount": float("nan")}, row]
+    df = spark.createDataFrame([tuple(r[c] for c in TRIP_COLUMNS) for r in rows], trip_schema())
+    keys = [bytes(r[0]) for r in df.select(trip_key()).collect()]
+    assert len(set(keys)) == 5 and keys[2] == keys[3] and {len(k) for k in keys} == {16}
