@@ -23,7 +23,8 @@ how files were split into batches or in which order they arrived.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -38,11 +39,11 @@ from farebox.operators.kpis import rank_order
 from farebox.plans.refresh import new_trips_only
 from farebox.sources.codes import attach_label
 from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, conform
-from farebox.sources.scratch import is_file, path_exists
+from farebox.sources.scratch import is_file
+from farebox.streaming.upkeep import BATCH, FILE_BYTES, Merged, MergeLog
 
 # Spark skips files that are this much older than the newest one it has read.
 ANY_AGE_DAYS = 36_500
-BATCH = "batch_id"
 OUTPUTS = ("facts", "quarantine", "funnel", "kpi_trips_per_hour", "kpi_revenue_summary",
            "kpi_pickup_zones", "kpi_payment_summary")
 
@@ -75,6 +76,9 @@ def raw_streams(spark: SparkSession, sources: dict[str, str],
 class CleaningSink:
     """Where one cleaning stream keeps its outputs and its checkpoint."""
     root: str
+    # Folders that this object wrote, and those of them that the last upkeep replaced.
+    written: set[str] = field(default_factory=set)
+    replaced: list[str] = field(default_factory=list)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -84,16 +88,25 @@ class CleaningSink:
         return self.path("_checkpoint")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
-        """The output folder as a table; None while it holds no data files."""
-        p = self.path(name)
-        if not path_exists(spark, p):
-            return None
+        """One output as a table; None while it holds no data files.
+
+        Rows of merged batches have no batch_id.
+        """
+        log = MergeLog(spark, self.root)
+        merged = log.newest()
+        return self.read_folders(spark, name, merged.folders.get(name, []),
+                                 list(log.batches(name, merged.last_batch).values()))
+
+    def read_folders(self, spark: SparkSession, name: str, merged: list[str],
+                     batches: list[str]) -> DataFrame | None:
+        parts = [spark.read.parquet(*merged).withColumn(BATCH, F.lit(None).cast("int"))] if merged else []
         try:
-            return spark.read.parquet(p)
+            if batches:
+                parts.append(spark.read.option("basePath", self.path(name)).parquet(*batches))
         except AnalysisException as e:
-            if "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
+            if "UNABLE_TO_INFER_SCHEMA" not in str(e):
+                raise
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def _write_batch(df: DataFrame, sink: CleaningSink, name: str, batch_id: int,
@@ -101,7 +114,9 @@ def _write_batch(df: DataFrame, sink: CleaningSink, name: str, batch_id: int,
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{sink.path(name)}/{BATCH}={batch_id}")
+    path = f"{sink.path(name)}/{BATCH}={batch_id}"
+    writer.parquet(path)
+    sink.written.add(path)
 
 
 MONTH = ("trip_year", "trip_month")
@@ -127,8 +142,13 @@ def kpi_partials(new_facts: DataFrame) -> dict[str, DataFrame]:
 
 def process_batch(batch: DataFrame, batch_id: int, sink: CleaningSink,
                   rules: C.TripRules = C.DEFAULT_RULES) -> None:
-    """Clean one micro-batch and write all of its outputs (idempotently)."""
+    """Clean one micro-batch and write all of its outputs (idempotently).
+
+    A batch that upkeep has merged already was finished, and is left as it is.
+    """
     spark = batch.sparkSession
+    if batch_id <= MergeLog(spark, sink.root).newest().last_batch:
+        return
     staged = batch.withColumn("stage", C.first_failed_stage(batch, rules)).persist()
     try:
         rejected = staged.where(F.col("stage").isNotNull()).select(
@@ -145,7 +165,7 @@ def process_batch(batch: DataFrame, batch_id: int, sink: CleaningSink,
             in_months = F.lit(False)
             for y, m in months:
                 in_months = in_months | ((F.col("trip_year") == y) & (F.col("trip_month") == m))
-            earlier = (stored.where(in_months & (F.col(BATCH) != batch_id))
+            earlier = (stored.where(in_months & ~F.col(BATCH).eqNullSafe(batch_id))
                        .select(*C.CLEAN_COLUMNS))
             new = new_trips_only(candidates, earlier)
         else:
@@ -168,11 +188,79 @@ def process_batch(batch: DataFrame, batch_id: int, sink: CleaningSink,
         staged.unpersist()
 
 
+# What tells the rows of a KPI's partial aggregates apart; all other columns add up.
+PARTIAL_KEYS = {
+    "funnel": [],
+    "kpi_trips_per_hour": ["trip_year", "trip_month", "trip_hour"],
+    "kpi_revenue_summary": ["trip_year", "trip_month", "trip_day"],
+    "kpi_pickup_zones": ["pickup_location_id"],
+    "kpi_payment_summary": ["payment_type"],
+}
+
+
+def merge_batches(spark: SparkSession, sink: CleaningSink) -> None:
+    """Merge the files of all finished batches; readers find the same rows at any time.
+
+    To be called between batches or while the stream is stopped.  Replaced
+    folders that ``sink`` wrote itself are removed by the next call, so tables
+    opened before this one stay readable until then; others are left alone.
+    """
+    log = MergeLog(spark, sink.root)
+    before = log.newest()
+    # A batch writes its funnel last.
+    finished = [n for n, path in log.batches("funnel", before.last_batch).items() if log.finished(path)]
+    if not finished:
+        return
+    after, replaced = Merged(finished[-1]), []
+    for name in OUTPUTS:
+        batches = [p for n, p in log.batches(name, before.last_batch).items() if n <= after.last_batch]
+        kept, again = list(before.folders.get(name, [])), []
+        size = sum(map(log.size, batches))
+        while kept and log.size(kept[-1]) <= 2 * size:
+            again.append(kept.pop())
+            size += log.size(again[-1])
+        rows = sink.read_folders(spark, name, again, batches)
+        if rows is not None:
+            kept.append(f"{sink.path('merged')}/{name}/{uuid.uuid4().hex}")
+            _merged_rows(rows.drop(BATCH), name, 1 + size // FILE_BYTES).write.parquet(kept[-1])
+            sink.written.add(kept[-1])
+        after.folders[name] = kept
+        replaced += batches + again
+    log.add(after)
+    for path in sink.replaced:
+        log.delete(path)
+    sink.replaced = [path for path in replaced if path in sink.written]
+    sink.written.difference_update(replaced)
+
+
+def _merged_rows(rows: DataFrame, name: str, files: int) -> DataFrame:
+    if name in PARTIAL_KEYS:
+        keys = PARTIAL_KEYS[name]
+        rows = _sum_partials(rows, keys, [c for c in rows.columns if c not in keys])
+    if name == "facts":
+        # In order of time, so that file statistics lead to the months of a batch.
+        return rows.repartitionByRange(files, "pickup_datetime").sortWithinPartitions("pickup_datetime")
+    return rows.coalesce(files)
+
+
+def stored_files(spark: SparkSession, sink: CleaningSink, name: str) -> int:
+    """How many data files a reader of one output opens."""
+    rows = sink.read(spark, name)
+    return 0 if rows is None else len(rows.inputFiles())
+
+
 def start_cleaning(stream: DataFrame, sink: CleaningSink, available_now: bool = True,
-                   processing_time: str | None = None) -> StreamingQuery:
-    """Start the cleaning stream into ``sink``; resumes from its checkpoint."""
-    writer = (stream.writeStream.option("checkpointLocation", sink.checkpoint)
-              .foreachBatch(lambda df, bid: process_batch(df, bid, sink)))
+                   processing_time: str | None = None, merge_every: int | None = None) -> StreamingQuery:
+    """Start the cleaning stream into ``sink``; resumes from its checkpoint.
+
+    With ``merge_every``, small files are merged after each so many batches.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        process_batch(batch, batch_id, sink)
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            merge_batches(batch.sparkSession, sink)
+
+    writer = stream.writeStream.option("checkpointLocation", sink.checkpoint).foreachBatch(handle)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
