@@ -1,9 +1,9 @@
 """Find licence notices by known sentences and ordered rules.
 
 Texts are cut into sentences, and each sentence is reduced to lower-case words.
-Sentences that licences are made of have identifiers; all others drop out.  A
-known sentence may run over several cuts, since abbreviations, semicolons and
-wrapped lines look like sentence ends too.
+A map gives the sentences that licences are made of their identifiers; all others
+drop out.  Abbreviations, semicolons and wrapped lines look like sentence ends
+too, so a piece is also looked up together with the pieces that follow it.
 What is left of a text is a short sequence of identifiers, which ordered rules
 turn into licences.  A rule uses up the identifiers it matched, so a licence
 that adds a sentence to another one stands before it.  Only column functions
@@ -12,7 +12,7 @@ are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Identifier of each known sentence, with the sentence as lower-case words.
@@ -56,6 +56,27 @@ SENTENCES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2",
     # A "v." that starts a wrapped line is dropped like a list number.
     "this source code form is subject to the terms of the mozilla public license 2 0": "mpl2",
+    "mozilla public license version 2 0": "mpl2",
+    "apache license version 2 0 january 2004": "apache2",
+    "gnu general public license version 3 29 june 2007": "gpl3",
+    "gnu general public license version 2 june 1991": "gpl2",
+    "this program is free software you can redistribute it and or modify it under the terms of the "
+    "gnu general public license version 2 as published by the free software foundation": "gpl2",
+    "gnu lesser general public license version 2 1 february 1999": "lgpl21",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl3",
+    "this library is free software you can redistribute it and or modify it under the terms of the "
+    "gnu lesser general public license as published by the free software foundation either version "
+    "2 1 of the license or at your option any later version": "lgpl21later",
+    "this program is free software you can redistribute it and or modify it under the terms of the "
+    "gnu lesser general public license as published by the free software foundation either version "
+    "3 of the license or at your option any later version": "lgpl3later",
+    "gnu affero general public license version 3 19 november 2007": "agpl3",
+    "this program is free software you can redistribute it and or modify it under the terms of the "
+    "gnu affero general public license as published by the free software foundation either version "
+    "3 of the license or at your option any later version": "agpl3later",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "cc0 1 0 universal": "cc0",
+    "licensed under cc0 1 0": "cc0",
     "licensed under cc by 4 0": "ccby4",
     "licensed under cc by sa 4 0": "ccbysa4",
     "licensed under cc by nc 4 0": "ccbync4",
@@ -78,7 +99,16 @@ RULES = (
     ("GPL-3.0-or-later", ("gpl3later",)),
     ("GPL-3.0-only", ("gpl3",)),
     ("GPL-2.0-or-later", ("gpl2later",)),
+    ("GPL-2.0-only", ("gpl2",)),
+    ("LGPL-2.1-or-later", ("lgpl21later",)),
+    ("LGPL-2.1-only", ("lgpl21",)),
+    ("LGPL-3.0-or-later", ("lgpl3later",)),
+    ("LGPL-3.0-only", ("lgpl3",)),
+    ("AGPL-3.0-or-later", ("agpl3later",)),
+    ("AGPL-3.0-only", ("agpl3",)),
     ("MPL-2.0", ("mpl2",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0",)),
     ("CC-BY-4.0", ("ccby4",)),
     ("CC-BY-SA-4.0", ("ccbysa4",)),
     ("CC-BY-NC-4.0", ("ccbync4",)),
@@ -92,11 +122,22 @@ SENTENCE_END = r"[.!?;](?=\s|$)|:[ \t]*\n|\n(?=\s*\n|[\s#*/;-]*\p{Lu})"
 LIST_NUMBER = r"(?m)^[ \t#*/;-]*\(?(\d|[a-z])[.)][ \t]+"
 
 
-def _whole_sentences(sentences: dict[str, str]) -> str:
-    """Pattern of any known sentence from one cut to another, whatever cuts lie inside."""
-    longest_first = sorted(sentences, key=len, reverse=True)
-    known = "|".join(s.replace(" ", r"[ \x01]++") for s in longest_first)
-    return rf"(?:^|\x01) *(?:{known}) *(?=\x01|$)"
+# Most pieces that a known sentence may be cut into.
+MOST_PIECES = 12
+
+
+def _sentence_ids(pieces: Column, sentences: dict[str, str]) -> Column:
+    """Identifiers of the known sentences that start at each piece, in text order."""
+    ids = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
+    starts = F.lit("|" + "|".join(sentences))
+
+    def at(piece: Column, place: Column) -> Column:
+        joined = [F.array_join(F.slice(pieces, place + 1, n), " ") for n in range(MOST_PIECES, 1, -1)]
+        # Hardly any piece begins a known sentence, so few are joined and looked up.
+        return F.when(starts.contains(F.concat(F.lit("|"), piece)),
+                      F.coalesce(*[ids[text] for text in [*joined, piece]]))
+
+    return F.array_compact(F.transform(pieces, at))
 
 
 def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
@@ -105,16 +146,15 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
 
     Returns doc_id, licences (distinct, in the order of ``rules``) and
     sentence_ids (identifiers of the licence sentences, in text order), one
-    row for each input row.  Null and empty texts have empty lists; other
-    columns are ignored.
+    row for each input row, repeated rows included.  Null and empty texts have
+    empty lists; an empty table gives an empty table; other columns are ignored.
     """
-    ids = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
     marked = F.regexp_replace(F.regexp_replace("text", LIST_NUMBER, ""), SENTENCE_END, "\u0001")
     words = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}\u0001]+", " ")
-    known = F.transform(F.regexp_extract_all(words, F.lit(_whole_sentences(sentences)), F.lit(0)),
-                        lambda s: F.trim(F.regexp_replace(s, r"[ \x01]+", " ")))
-    found = docs.select("doc_id", F.coalesce(
-        F.transform(known, lambda s: ids[s]), F.array().cast("array<string>")).alias("sentence_ids"))
+    pieces = F.filter(F.split(F.trim(words), r" *\x01 *"), lambda piece: piece != "")
+    found = (docs.select("doc_id", pieces.alias("_pieces"))
+             .select("doc_id", F.coalesce(_sentence_ids(F.col("_pieces"), sentences),
+                                          F.array().cast("array<string>")).alias("sentence_ids")))
     # Each identifier is wrapped in bars, and a used-up sequence leaves a gap.
     found = found.withColumn("_left", F.array_join(
         F.transform("sentence_ids", lambda i: F.concat(F.lit("|"), i, F.lit("|"))), ""))

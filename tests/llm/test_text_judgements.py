@@ -94,8 +94,17 @@ NOTICES = [
     ("GPL-3.0-or-later", GPL.format(":", ",", 3)),
     ("GPL-3.0-only", "This program is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0-or-later", GPL.format(";", ";", 2)),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE\n\nVersion 2, June 1991"),
+    ("LGPL-2.1-or-later", GPL.format(";", ";", 2.1).replace("program", "library").replace("GNU", "GNU Lesser")),
+    ("LGPL-2.1-only", "GNU LESSER GENERAL PUBLIC LICENSE\n\nVersion 2.1, February 1999"),
+    ("LGPL-3.0-or-later", GPL.format(":", ",", 3).replace("GNU", "GNU Lesser")),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE\n\nVersion 3, 29 June 2007"),
+    ("AGPL-3.0-or-later", GPL.format(":", ",", 3).replace("GNU", "GNU Affero")),
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE\n\nVersion 3, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
      "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n"),
     ("CC-BY-4.0", CC.format("")), ("CC-BY-SA-4.0", CC.format("-ShareAlike")),
     ("CC-BY-NC-4.0", CC.format("-NonCommercial")), ("All-Rights-Reserved", "All rights reserved."),
 ]
@@ -126,3 +135,34 @@ def test_longest_url_rule_wins(spark):
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(df, rules).collect()}
     assert got == dict(enumerate(urls.values()))
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.", "x", "y")], "doc_id long, text string, _left string, sentence_ids string")
+    assert [r.licences for r in scan_licences(docs).collect()] == [["All-Rights-Reserved"]]
+    assert scan_licences(docs.limit(0)).collect() == []
+
+
+def test_addresses_match_a_trial_of_every_rule(spark):
+    """All rules tried on all of some made-up addresses, with rules that share tokens."""
+    rules = tuple(Rule(f"{host}/{path}", verdict) for host, verdict in
+                  (("com", "allow"), ("b.com", "block"), ("a.b.com", "allow")) for path in ("", "x", "x/y/"))
+    urls = [f"http{s}://{host}{path}" for s in ("", "s") for host in ("com", "b.com", "ab.com", "B.com", "a.b.com", "c.a.b.com", "com.b")
+            for path in ("", "/", "/x", "/xy/", "/x/y", "/x/y/z", "?/x", "/X", "#x")] + ["b.com/x", "", None]
+
+    def judge(url):
+        if url is None or "://" not in url:
+            return None, "allow"
+        rest = url.split("://", 1)[1].split("?")[0].split("#")[0]
+        host, slash, path = rest.partition("/")
+        host = "".join(c.lower() if "A" <= c <= "Z" else c for c in host)
+        fits = [r for r in rules if ("." + host).endswith("." + r.pattern.split("/")[0])
+                and (slash + path).startswith("/" + r.pattern.split("/", 1)[1])]
+        best = max(fits, key=lambda r: len(r.pattern), default=Rule(None, "allow"))
+        return best.pattern, best.verdict
+
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(df, rules).collect()}
+    # Rules of equal length have no order here, so only their length is compared.
+    assert {i: len(r or "") for i, (r, _) in got.items()} == {i: len(judge(u)[0] or "") for i, u in enumerate(urls)}
+    assert judge_urls(df.limit(0), rules).collect() == []
