@@ -32,6 +32,11 @@ def text_steps(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(start)
 
 
+def release_memory() -> None:
+    """Return what a finished task's batches took; idle workers would hold it through later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def grouped(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The groups of a stream that is sorted by ``keys``, one table for each."""
     kept: list[pa.RecordBatch] = []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.corpus import text_steps
+from farebox.llm.corpus import release_memory, text_steps
 from farebox.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -30,6 +30,8 @@ SAMPLE_PER_LANGUAGE = 2_000
 MAX_LANGUAGES = 1_000
 # A text is rejected below this part of the lowest cosine among the labelled texts.
 REJECT_PART = 0.5
+# Bytes of text judged in one step; its arrays take about a hundred times as much.
+STEP_BYTES = 500_000
 
 
 @dataclass
@@ -152,7 +154,7 @@ def fit_languages(labelled: DataFrame, scratch: Scratch,
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNDETERMINED], object)
-    for step in text_steps(batches):
+    for step in text_steps(batches, step_bytes=STEP_BYTES):
         points, known = _vectors(step.column("text").to_pylist(), model.rarity)
         if len(model.centroids):
             cosines = points @ model.centroids.T
@@ -166,6 +168,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
         yield pa.record_batch({"doc_id": step.column("doc_id"),
                                "lang_pred": pa.array(names[lang], pa.string()),
                                "score": np.where(known, score, 0.0), "rejected": rejected})
+    release_memory()
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from farebox.llm.corpus import grouped, text_steps
+from farebox.llm.corpus import grouped, release_memory, text_steps
 from farebox.llm.membership import possibly_among
 from farebox.operators.components import connected_components, linked
 from farebox.sources.scratch import Scratch
@@ -83,6 +83,7 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
                                 else None for s in sets], pa.binary()),
             "bands": pa.array([next(bands) if len(s) else None for s in sets],
                               pa.list_(pa.int64()))})
+    release_memory()
 
 
 def overlap_links(ids: list[int], sides: list[int], sets: list[np.ndarray],
@@ -135,6 +136,7 @@ def _compare(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
                               [shingles(t, words) for t in rows.column("text").to_pylist()], percent)
         yield pa.record_batch({"a": pa.array(found, pa.int64()),
                                "b": pa.array(found.values(), pa.int64())})
+    release_memory()
 
 
 def near_duplicates(docs: DataFrame, scratch: Scratch, words: int = 5,

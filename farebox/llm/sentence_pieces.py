@@ -21,14 +21,14 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from farebox.llm.corpus import text_steps
+from farebox.llm.corpus import release_memory, text_steps
 
 SPACE = "▁"
 NEVER = float("inf")
 # Stands for no piece; models have it as the id of unknown characters.
 NONE = 0
 # Encoded words that a worker keeps, twice over, and the longest word that is kept.
-KEPT_WORDS, KEPT_CHARS = 350_000, 40
+KEPT_WORDS, KEPT_CHARS = 50_000, 40
 # Answers about neighbouring pieces that a worker keeps.
 KEPT_PAIRS = 1_000_000
 
@@ -157,6 +157,7 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator
                                "ids": pa.array(ids, pa.list_(pa.int32())),
                                "decoded": pa.array([encoder.decode(i) if i else "" for i in ids],
                                                    pa.string())})
+    release_memory()
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
