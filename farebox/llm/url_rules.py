@@ -78,7 +78,7 @@ def _judge(batches: Iterator[pa.RecordBatch], filed: dict[str, list[Rule]], defa
             address = host + path
             fitting = [r for token in {"", *TOKEN.findall(address)} if token in rules
                        for r, compiled in rules[token] if compiled.match(address)]
-            found.append(max(fitting, key=lambda r: len(r.pattern), default=None))
+            found.append(max(fitting, key=lambda r: (len(r.pattern), r.pattern.index("/")), default=None))
         hosts, paths = zip(*addresses) if addresses else ((), ())
         yield pa.record_batch({
             "page_id": batch.column("page_id"), "host": pa.array(hosts, pa.string()),
@@ -93,10 +93,11 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
 
     Returns page_id, host, path, rule and verdict.  Where no rule fits, rule
     is null and the verdict is ``default``; a url that is null or has no
-    ``://`` has an empty host and path, which no rule fits.  Repeated rows are
-    judged alike, and other columns are ignored.  How rare a token is, is
-    counted over all addresses; only the counts of the rules' own tokens reach
-    the driver.
+    ``://`` has an empty host and path, which no rule fits.  Of two fitting
+    rules of equal length, the one with the longer host wins.  Repeated rows
+    are judged alike, other columns are ignored, and an empty table gives an
+    empty result.  How rare a token is, is counted over all addresses; only the
+    counts of the rules' own tokens reach the driver.
     """
     if len({r.pattern for r in rules}) < len(rules) or not all("/" in r.pattern for r in rules):
         raise ValueError("rules need distinct patterns of a host, a slash and a path prefix")

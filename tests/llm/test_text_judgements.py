@@ -146,7 +146,7 @@ def test_empty_tables_and_clashing_columns(spark):
 def test_addresses_match_a_trial_of_every_rule(spark):
     """All rules tried on all of some made-up addresses, with rules that share tokens."""
     rules = tuple(Rule(f"{host}/{path}", verdict) for host, verdict in
-                  (("com", "allow"), ("b.com", "block"), ("a.b.com", "allow")) for path in ("", "x", "x/y/"))
+                  (("com", "allow"), ("b.com", "block"), ("a.b.com", "allow")) for path in ("", "x", "x/y", "x/y/"))
     urls = [f"http{s}://{host}{path}" for s in ("", "s") for host in ("com", "b.com", "ab.com", "B.com", "a.b.com", "c.a.b.com", "com.b")
             for path in ("", "/", "/x", "/xy/", "/x/y", "/x/y/z", "?/x", "/X", "#x")] + ["b.com/x", "", None]
 
@@ -158,11 +158,10 @@ def test_addresses_match_a_trial_of_every_rule(spark):
         host = "".join(c.lower() if "A" <= c <= "Z" else c for c in host)
         fits = [r for r in rules if ("." + host).endswith("." + r.pattern.split("/")[0])
                 and (slash + path).startswith("/" + r.pattern.split("/", 1)[1])]
-        best = max(fits, key=lambda r: len(r.pattern), default=Rule(None, "allow"))
+        best = max(fits, key=lambda r: (len(r.pattern), r.pattern.index("/")), default=Rule(None, "allow"))
         return best.pattern, best.verdict
 
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(df, rules).collect()}
-    # Rules of equal length have no order here, so only their length is compared.
-    assert {i: len(r or "") for i, (r, _) in got.items()} == {i: len(judge(u)[0] or "") for i, u in enumerate(urls)}
+    assert got == {i: judge(u) for i, u in enumerate(urls)}
     assert judge_urls(df.limit(0), rules).collect() == []
