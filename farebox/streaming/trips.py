@@ -24,9 +24,13 @@ how files were split into batches or in which order they arrived.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +44,9 @@ from farebox.plans.refresh import new_trips_only
 from farebox.sources.codes import attach_label
 from farebox.sources.raw import SOURCE_TABLE, TRIP_COLUMNS, conform
 from farebox.sources.scratch import is_file
-from farebox.streaming.upkeep import BATCH, FILE_BYTES, Merged, MergeLog
+from farebox.streaming.upkeep import BATCH, FILE_BYTES, ROW_GROUP_BYTES, Merged, MergeLog
+
+T = TypeVar("T")
 
 # Spark skips files that are this much older than the newest one it has read.
 ANY_AGE_DAYS = 36_500
@@ -119,6 +125,12 @@ def _write_batch(df: DataFrame, sink: CleaningSink, name: str, batch_id: int,
     sink.written.add(path)
 
 
+def _at_once(spark: SparkSession, jobs: list[Callable[[], T]]) -> list[T]:
+    """Run independent jobs side by side; a batch's outputs are too small to fill a cluster one by one."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
+
+
 MONTH = ("trip_year", "trip_month")
 
 
@@ -151,33 +163,25 @@ def process_batch(batch: DataFrame, batch_id: int, sink: CleaningSink,
         return
     staged = batch.withColumn("stage", C.first_failed_stage(batch, rules)).persist()
     try:
-        rejected = staged.where(F.col("stage").isNotNull()).select(
-            SOURCE_TABLE, "stage", *TRIP_COLUMNS)
-        _write_batch(rejected, sink, "quarantine", batch_id)
-
         valid = staged.where(F.col("stage").isNull()).select(*TRIP_COLUMNS)
-        candidates = C.enrich(valid.distinct()).persist()
+        new = C.enrich(valid.distinct())
         stored = sink.read(spark, "facts")
         if stored is not None:
             # Facts are stored per batch and pickup month; only the months of
             # this batch can hold repeats, so only those folders are read.
-            months = [(r[0], r[1]) for r in candidates.select(*MONTH).distinct().collect()]
             in_months = F.lit(False)
-            for y, m in months:
+            for y, m in C.with_calendar_parts(valid).select(*MONTH).distinct().collect():
                 in_months = in_months | ((F.col("trip_year") == y) & (F.col("trip_month") == m))
-            earlier = (stored.where(in_months & ~F.col(BATCH).eqNullSafe(batch_id))
-                       .select(*C.CLEAN_COLUMNS))
-            new = new_trips_only(candidates, earlier)
-        else:
-            new = candidates
-        _write_batch(new, sink, "facts", batch_id, partition_by=MONTH)
-        candidates.unpersist()
-
-        stored_now = sink.read(spark, "facts")
-        new_facts = (new.limit(0) if stored_now is None
-                     else stored_now.where(F.col(BATCH) == batch_id).select(*C.CLEAN_COLUMNS))
-        for name, df in kpi_partials(new_facts).items():
-            _write_batch(df, sink, name, batch_id)
+            new = new_trips_only(new, stored.where(in_months & ~F.col(BATCH).eqNullSafe(batch_id)))
+        # One month's rows meet in one task, or in several if they are many, so a
+        # batch leaves a few files whatever the number of shuffle partitions.
+        _write_batch(new.hint("rebalance", *MONTH), sink, "facts", batch_id, partition_by=MONTH)
+
+        new_facts = spark.read.schema(new.schema).parquet(f"{sink.path('facts')}/{BATCH}={batch_id}")
+        rejected = staged.where(F.col("stage").isNotNull()).select(SOURCE_TABLE, "stage", *TRIP_COLUMNS)
+        _at_once(spark, [
+            partial(_write_batch, df, sink, name, batch_id)
+            for name, df in {"quarantine": rejected, **kpi_partials(new_facts)}.items()])
 
         counts = staged.agg(
             F.count(F.lit(1)).alias("raw_rows"),
@@ -212,7 +216,9 @@ def merge_batches(spark: SparkSession, sink: CleaningSink) -> None:
     if not finished:
         return
     after, replaced = Merged(finished[-1]), []
-    for name in OUTPUTS:
+
+    def merge(name: str) -> tuple[list[str], list[str]]:
+        """The folders that hold one output from now on, and those that no longer do."""
         batches = [p for n, p in log.batches(name, before.last_batch).items() if n <= after.last_batch]
         kept, again = list(before.folders.get(name, [])), []
         size = sum(map(log.size, batches))
@@ -222,10 +228,14 @@ def merge_batches(spark: SparkSession, sink: CleaningSink) -> None:
         rows = sink.read_folders(spark, name, again, batches)
         if rows is not None:
             kept.append(f"{sink.path('merged')}/{name}/{uuid.uuid4().hex}")
-            _merged_rows(rows.drop(BATCH), name, 1 + size // FILE_BYTES).write.parquet(kept[-1])
+            _merged_rows(rows.drop(BATCH), name, 1 + size // FILE_BYTES).write.option(
+                "parquet.block.size", ROW_GROUP_BYTES).parquet(kept[-1])
             sink.written.add(kept[-1])
+        return kept, batches + again
+
+    for name, (kept, gone) in zip(OUTPUTS, _at_once(spark, [partial(merge, name) for name in OUTPUTS])):
         after.folders[name] = kept
-        replaced += batches + again
+        replaced += gone
     log.add(after)
     for path in sink.replaced:
         log.delete(path)

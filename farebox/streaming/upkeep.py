@@ -19,7 +19,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-FILE_BYTES = 128 << 20
+FILE_BYTES = 64 << 20
+# Each later batch reads the merged facts, with one task for each group of rows.
+ROW_GROUP_BYTES = 8 << 20
 BATCH = "batch_id"
 
 

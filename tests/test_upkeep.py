@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.sources.raw import conform_all
 from farebox.streaming import trips as S
@@ -55,3 +56,13 @@ def test_rows_stay_the_same_through_merges(spark, scratch_dir, monkeypatch):
     assert state(spark, sink) == want
     assert all(S.stored_files(spark, sink, name) <= 2 for name in S.OUTPUTS)
     assert not os.path.exists(f"{scratch_dir}/merged/facts/batch_id=0")
+
+
+def test_a_batch_leaves_one_file_for_each_month(spark, scratch_dir):
+    """However many partitions its rows were shuffled into."""
+    sink = S.CleaningSink(scratch_dir)
+    # Trips made up for the test: one valid row with 40 different fares.
+    rows = edge_typed_export(spark, EDGE_ROWS[:1]).crossJoin(spark.range(40)).withColumn("fare_amount", F.col("id") + 5.0)
+    S.process_batch(conform_all([("edge", rows)], keep_presence=True, tag_source=True), 0, sink)
+    assert S.stored_facts(spark, sink).count() == 40
+    assert S.stored_files(spark, sink, "facts") == 1
