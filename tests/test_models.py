@@ -36,6 +36,43 @@ def test_duration_model_beats_the_training_mean(clean):
         0.75 * _mae(scored, "base", "trip_duration_min")
 
 
+def _made_trips(spark, copies):
+    """Trips made up for the test: 96 combinations of features, ``copies`` trips of each."""
+    trip = F.col("id") % 96
+    return spark.range(96 * copies).select(
+        F.when(F.col("id") < 96 * (copies - 1), F.lit("2025-02-03 00:00:00")).otherwise(F.lit("2025-03-03 00:00:00"))
+        .cast("timestamp_ntz").alias("pickup_datetime"),
+        (1.0 + trip % 8).alias("trip_distance"), (trip % 6).cast("int").alias("trip_hour"),
+        F.when(trip % 4 > 0, trip % 4).cast("int").alias("pickup_location_id"),
+        (trip / 24).cast("int").alias("dropoff_location_id"), F.lit(1).alias("vendor_id"),
+        F.lit(None).cast("int").alias("passenger_count"), F.lit(1).alias("rate_code_id"),
+        (3.0 * (trip % 8) + (trip % 6) * (trip / 24).cast("int") + F.col("id") % 7).alias("trip_duration_min"))
+
+
+def test_duration_model_learns_each_combination_of_features_once(spark, monkeypatch):
+    trips = _made_trips(spark, 40)
+    learned = []
+    fit = M.GBTRegressor.fit
+
+    def counting_fit(self, examples, params=None):
+        learned.append(examples.count())
+        return fit(self, examples, params)
+
+    monkeypatch.setattr(M.GBTRegressor, "fit", counting_fit)
+    scored = M.trip_duration_prediction(trips, max_iter=4)
+    combinations = trips.select(*[c for c in trips.columns if c not in ("pickup_datetime", "trip_duration_min")])
+    assert learned == [combinations.distinct().count()]
+    train, test = M.split_by_pickup(trips)
+    plain = fit(M.GBTRegressor(labelCol="trip_duration_min", maxIter=4, maxDepth=5, seed=11),
+                M.with_features(train, M.DURATION_FEATURES))
+    keys = ["trip_distance", "pickup_location_id", "dropoff_location_id", "trip_duration_min"]
+    expected = plain.transform(M.with_features(test, M.DURATION_FEATURES)).select(*keys, "prediction")
+    got = sorted((tuple(map(str, r[:4])), r[4]) for r in scored.select(*keys, "predicted_duration_min").collect())
+    want = sorted((tuple(map(str, r[:4])), r[4]) for r in expected.collect())
+    assert len(got) == 96 and [k for k, _ in got] == [k for k, _ in want]
+    assert [v for _, v in got] == pytest.approx([v for _, v in want], abs=1e-6)
+
+
 def test_payment_classifier_beats_the_commoner_type_or_the_tip_rule(clean):
     scored = M.payment_method_classifier(clean)
     acc = scored.agg(F.avg((F.col("predicted_type") == F.col("payment_type")).cast("double"))).collect()[0][0]
